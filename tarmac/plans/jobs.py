@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans import ingest
 from tarmac.plans import modelling_table as mt
 from tarmac.workspace import checkpoint_root, new_work_dir
 
@@ -162,3 +163,37 @@ def carryover_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_numeric_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample least squares on the three numeric predictors."""
     return mt.ols_numeric_baseline(modelling(spark, data_dir))
+
+
+# ---------------------------------------------------------------- delivered files
+
+
+def flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flight_files")
+
+
+def _output(spark: SparkSession, name: str) -> str | None:
+    work = optional_work_dir(spark, name)
+    return None if work is None else os.path.join(work, name)
+
+
+def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines to the typed flight table, written under the work folder."""
+    return ingest.ingest_flight_files(flight_files(spark, data_dir), _output(spark, "typed-flights"))
+
+
+def ingest_na_as_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ingest_flight_files, with the ``NA`` token missing in text columns too."""
+    return ingest.ingest_flight_files(
+        flight_files(spark, data_dir), _output(spark, "typed-flights-na"), na_as_null=True
+    )
+
+
+def malformed_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of data lines with a wrong field count or a bad integer."""
+    return ingest.malformed_flight_lines(flight_files(spark, data_dir), _output(spark, "quarantine"))
+
+
+def flight_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, data rows, malformed and late records."""
+    return ingest.flight_file_manifest(flight_files(spark, data_dir))

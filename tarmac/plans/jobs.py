@@ -10,13 +10,16 @@ run without materialising.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import ingest
+from tarmac.operators import selection
+from tarmac.plans import features as fs
+from tarmac.plans import ingest, pipeline
 from tarmac.plans import modelling_table as mt
-from tarmac.workspace import checkpoint_root, new_work_dir
+from tarmac.workspace import checkpoint_root, materialize, new_work_dir, table_exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -197,3 +200,116 @@ def malformed_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, data rows, malformed and late records."""
     return ingest.flight_file_manifest(flight_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------- features and models
+# The model reports share one stored set of fitted inputs and finished runs
+# per data folder (and library build), so asking for a second report resumes
+# from the first instead of refitting.
+
+
+def _code_fingerprint() -> str:
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+def shared_work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A work folder under the checkpoint root, stable for one data folder and library build."""
+    key = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), f"{name}-{key}-{_code_fingerprint()}")
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> pipeline.ModelInputs:
+    return pipeline.model_inputs(flights(spark, data_dir), shared_work_dir(spark, "flight-models", data_dir))
+
+
+def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of each text column numbered by frequency."""
+    return fs.category_index(modelling(spark, data_dir))
+
+
+def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name of every position of the assembled feature vector."""
+    return fs.feature_layout(modelling(spark, data_dir))
+
+
+def normalized_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-normalised numerics and active indicators of every modelling row."""
+    table = modelling(spark, data_dir)
+    return fs.normalized_numeric_features(table, fs.fit_layout(table))
+
+
+def f_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F-test of every vector position against the arrival delay."""
+    return model_inputs(spark, data_dir).space.scores
+
+
+def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions kept by the fpr, fdr and fwe selectors."""
+    return model_inputs(spark, data_dir).space.selected
+
+
+def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions kept per selector, out of the full width."""
+    space = model_inputs(spark, data_dir).space
+    return selection.selection_summary(space.selected, space.width)
+
+
+def selected_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept positions named by column and category."""
+    return fs.selected_feature_names(model_inputs(spark, data_dir).space)
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on each side of the shared 70/30 split."""
+    return pipeline.split_counts(model_inputs(spark, data_dir).encoded)
+
+
+def linear_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated elastic net on each selection."""
+    return model_inputs(spark, data_dir).runs.linear_regression_cv()
+
+
+def glm_regression_fwe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated Gaussian GLM on the fwe selection."""
+    return model_inputs(spark, data_dir).runs.glm_regression_fwe()
+
+
+def decision_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated regression tree on each selection."""
+    return model_inputs(spark, data_dir).runs.decision_tree_regression()
+
+
+def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated random forest on each selection."""
+    return model_inputs(spark, data_dir).runs.random_forest_regression()
+
+
+def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated RMSE of every grid point of every run."""
+    return model_inputs(spark, data_dir).runs.grid_scores()
+
+
+def best_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters of each run's winning model."""
+    return model_inputs(spark, data_dir).runs.best_params()
+
+
+def heldout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted delay of every test row under each model."""
+    return model_inputs(spark, data_dir).runs.heldout_predictions()
+
+
+def flight_delay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files to the ten-run leaderboard, resumable under its work folder."""
+    work = shared_work_dir(spark, "flight-leaderboard", data_dir)
+    typed = ingest.ingest_flight_files(flight_files(spark, data_dir), None)
+    typed_path = os.path.join(work, "typed")
+    typed = spark.read.parquet(typed_path) if table_exists(spark, typed_path) else materialize(typed, typed_path)
+    return pipeline.flight_delay_leaderboard(typed.drop("file_name", "line_no"), work)

@@ -165,3 +165,44 @@ def l1_norm(layout: FittedLayout) -> Column:
     for c in layout.numeric:
         total = total + F.abs(F.col(c).cast("double"))
     return total + active_indicators(layout).cast("double")
+
+
+def sparse_entries(df: DataFrame, layout: FittedLayout, keep: Sequence[str]) -> DataFrame:
+    """Non-zero entries of each row's normalised vector as ``(*keep, position, value)`` rows.
+
+    Category positions come from the fitted string indexer (categories not
+    in the layout, and each column's last category, set nothing), so no
+    vector is built and nothing is shuffled; every row yields at most
+    ``len(numeric) + len(columns)`` entries.
+    """
+    idx_cols = [f"{c}__idx" for c in layout.columns]
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [l if l else ["__empty__"] for l in layout.labels],
+        inputCols=list(layout.columns),
+        outputCols=idx_cols,
+        handleInvalid="keep",
+    )
+    indexed = indexer.transform(df)
+    offset = len(layout.numeric)
+    cat_pos = []
+    for c, labels in zip(idx_cols, layout.labels):
+        k = len(labels)
+        cat_pos.append(F.when(F.col(c) < F.lit(float(k - 1)), (F.col(c) + F.lit(offset)).cast("int")))
+        offset += max(k - 1, 0)
+    l1 = F.lit(0.0)
+    for c in layout.numeric:
+        l1 = l1 + F.abs(F.col(c).cast("double"))
+    for p in cat_pos:
+        l1 = l1 + F.when(p.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))
+    with_norm = indexed.select(*keep, *layout.numeric, *[p.alias(f"__p{i}") for i, p in enumerate(cat_pos)], l1.alias("__l1"))
+    entries = [
+        F.struct(F.lit(i).alias("position"), (F.col(c).cast("double") / F.col("__l1")).alias("value"))
+        for i, c in enumerate(layout.numeric)
+    ] + [
+        F.when(F.col(f"__p{i}").isNotNull(), F.struct(F.col(f"__p{i}").alias("position"), (F.lit(1.0) / F.col("__l1")).alias("value")))
+        for i in range(len(cat_pos))
+    ]
+    exploded = with_norm.where(F.col("__l1") > 0).select(*keep, F.explode(F.array(*entries)).alias("e"))
+    return exploded.where(F.col("e").isNotNull() & (F.col("e.value") != 0)).select(
+        *keep, F.col("e.position").cast("int").alias("position"), F.col("e.value").alias("value")
+    )

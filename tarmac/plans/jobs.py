@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import selection
 from tarmac.plans import features as fs
+from tarmac.plans import departures as dep
 from tarmac.plans import ingest, pipeline
 from tarmac.plans import modelling_table as mt
 from tarmac.workspace import checkpoint_root, materialize, new_work_dir, table_exists
@@ -313,3 +314,42 @@ def flight_delay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     typed_path = os.path.join(work, "typed")
     typed = spark.read.parquet(typed_path) if table_exists(spark, typed_path) else materialize(typed, typed_path)
     return pipeline.flight_delay_leaderboard(typed.drop("file_name", "line_no"), work)
+
+
+# ---------------------------------------------------------------- departures
+
+
+def departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "departures")
+
+
+def _model_work(spark: SparkSession, data_dir: str) -> str:
+    return shared_work_dir(spark, "flight-models", data_dir)
+
+
+def prepared_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    fills = pipeline.history_fills(flights(spark, data_dir), _model_work(spark, data_dir))
+    return dep.prepare_departure_features(departures(spark, data_dir), fills)
+
+
+def prepare_departure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-off messages as model-ready rows with the history's fill values."""
+    return prepared_departures(spark, data_dir)
+
+
+def encode_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero entries of each departure's normalised vector in the history's layout."""
+    layout = model_inputs(spark, data_dir).space.layout
+    return dep.encode_departures(prepared_departures(spark, data_dir), layout)
+
+
+def delay_model(spark: SparkSession, data_dir: str):
+    """The arrival-delay model fitted on the flight history, stored for reuse."""
+    inputs = model_inputs(spark, data_dir)
+    path = os.path.join(_model_work(spark, data_dir), "departure-model")
+    return dep.load_or_fit_delay_model(inputs.modelling, inputs.space, path)
+
+
+def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated arrival delay of each departure at take-off."""
+    return dep.score(prepared_departures(spark, data_dir), delay_model(spark, data_dir))

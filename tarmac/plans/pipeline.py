@@ -23,10 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import encoding, selection
+from tarmac.operators import encoding, imputation, selection
 from tarmac.plans import features as fs
 from tarmac.plans import modelling_table as mt
-from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_FEATURES
+from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS, NUMERIC_FEATURES
 from tarmac.plans.models import ModelRuns, split_table
 from tarmac.workspace import materialize, table_exists
 
@@ -46,6 +46,14 @@ def modelling_table(flights: DataFrame, work_dir: str) -> DataFrame:
     return mt.prepare_modelling_table(flights, work_dir)
 
 
+def history_fills(flights: DataFrame, work_dir: str) -> dict:
+    """Fill values learned from the flight history (the pre-imputation rows under ``work_dir``)."""
+    spark = flights.sparkSession
+    modelling_table(flights, work_dir)
+    prefill = spark.read.parquet(os.path.join(work_dir, "prefill"))
+    return imputation.collect_fills(mt.fill_values(prefill), NUMERIC_COLUMNS)
+
+
 def feature_space(table: DataFrame, work_dir: str, alpha: float = fs.ALPHA) -> fs.FeatureSpace:
     """Category numbering and F-test scores fitted on ``table``, stored and reused."""
     spark = table.sparkSession

@@ -58,9 +58,14 @@ def materialize(df: DataFrame, path: str, partitions: int | None = None) -> Data
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed parquet table (with its success marker) is at ``path``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a completed parquet table (with its success marker) is at ``path``."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

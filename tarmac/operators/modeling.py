@@ -45,13 +45,15 @@ def slice_features(df: DataFrame, indices: Sequence[int], input_col: str, output
     return VectorSlicer(inputCol=input_col, outputCol=output_col, indices=list(indices)).transform(df)
 
 
-def estimator_and_grid(algorithm: str, features: str, label: str, seed: int = 42, max_iter: int = 10):
+def estimator_and_grid(algorithm: str, features: str, label: str, seed: int | None = 42, max_iter: int = 10):
     """The estimator of an algorithm code and its parameter grid.
 
     ``lr``: elastic net, regParam {0.1, 0.01} × elasticNetParam {1, 0.8, 0.5};
     ``glr``: Gaussian family, identity link, regParam {0.1, 0.01};
     ``dt`` and ``rf``: library defaults (depth 5, 32 bins, 20 trees), one point.
+    ``seed=None`` leaves the tree seeds at the library default.
     """
+    seeded = {} if seed is None else {"seed": seed}
     if algorithm == "lr":
         est = LinearRegression(featuresCol=features, labelCol=label, maxIter=max_iter)
         grid = (
@@ -66,18 +68,24 @@ def estimator_and_grid(algorithm: str, features: str, label: str, seed: int = 42
         )
         grid = ParamGridBuilder().addGrid(est.regParam, [0.1, 0.01]).build()
     elif algorithm == "dt":
-        est = DecisionTreeRegressor(featuresCol=features, labelCol=label, seed=seed)
+        est = DecisionTreeRegressor(featuresCol=features, labelCol=label, **seeded)
         grid = ParamGridBuilder().build()
     elif algorithm == "rf":
-        est = RandomForestRegressor(featuresCol=features, labelCol=label, seed=seed)
+        est = RandomForestRegressor(featuresCol=features, labelCol=label, **seeded)
         grid = ParamGridBuilder().build()
     else:
         raise ValueError(f"unknown algorithm {algorithm!r}")
     return est, grid
 
 
-def cross_validate(train: DataFrame, estimator, grid, label: str, folds: int = 3, parallelism: int = 3, seed: int = 7):
-    """k-fold cross-validation by RMSE; the best point is refitted on all of ``train``."""
+def cross_validate(
+    train: DataFrame, estimator, grid, label: str, folds: int = 3, parallelism: int = 3, seed: int | None = 7
+):
+    """k-fold cross-validation by RMSE; the best point is refitted on all of ``train``.
+
+    ``seed=None`` keeps the library's default fold seed.
+    """
+    seeded = {} if seed is None else {"seed": seed}
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=estimator.getPredictionCol(), metricName="rmse")
     cv = CrossValidator(
         estimator=estimator,
@@ -85,6 +93,6 @@ def cross_validate(train: DataFrame, estimator, grid, label: str, folds: int = 3
         evaluator=evaluator,
         numFolds=folds,
         parallelism=parallelism,
-        seed=seed,
+        **seeded,
     )
     return cv.fit(train)

@@ -353,3 +353,26 @@ def delay_model(spark: SparkSession, data_dir: str):
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated arrival delay of each departure at take-off."""
     return dep.score(prepared_departures(spark, data_dir), delay_model(spark, data_dir))
+
+
+def train_only_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-run leaderboard with fills, encoder and selectors fitted on training rows only."""
+    return pipeline.train_only_leaderboard(flights(spark, data_dir), shared_work_dir(spark, "train-only", data_dir))
+
+
+def reference_parity_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table built with the original job's derivation and fill rules."""
+    from tarmac.plans import parity
+
+    return parity.prepare_original(flights(spark, data_dir), optional_work_dir(spark, "parity-modelling"))
+
+
+def reference_parity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files to the original job's ten-run leaderboard, quirks included."""
+    work = shared_work_dir(spark, "parity-leaderboard", data_dir)
+    typed_path = os.path.join(work, "typed")
+    if table_exists(spark, typed_path):
+        typed = spark.read.parquet(typed_path)
+    else:
+        typed = materialize(ingest.ingest_flight_files(flight_files(spark, data_dir), None), typed_path)
+    return pipeline.reference_parity_leaderboard(typed.drop("file_name", "line_no"), work)

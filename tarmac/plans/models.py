@@ -93,6 +93,11 @@ class ModelRuns:
 
     ``encoded`` holds the label, the normalised vector ``normFeatures`` and
     ``split``. ``store`` is a folder for finished runs (or None).
+
+    ``per_selection_split=True`` instead draws a separate ``randomSplit``
+    (seed 10) of each selection's table, and ``seeded=False`` leaves the
+    cross-validation and tree seeds at their defaults; together they
+    reproduce the original job's behaviour.
     """
 
     spark: SparkSession
@@ -100,12 +105,17 @@ class ModelRuns:
     space: FeatureSpace
     store: str | None = None
     label: str = LABEL
+    per_selection_split: bool = False
+    seeded: bool = True
 
     def _run_dir(self, algorithm: str, selection: str) -> str | None:
         return None if self.store is None else os.path.join(self.store, f"{algorithm}_{selection}")
 
     def data(self, selection: str) -> tuple[DataFrame, DataFrame]:
         sliced = modeling.slice_features(self.encoded, self.space.selections[selection], "normFeatures", "features")
+        if self.per_selection_split:
+            train, test = sliced.select(self.label, "features").randomSplit([0.7, 0.3], SPLIT_SEED)
+            return train, test
         sliced = sliced.select(self.label, "features", "split")
         train = sliced.where(F.col("split") == "train").drop("split")
         test = sliced.where(F.col("split") == "test").drop("split")
@@ -137,8 +147,10 @@ class ModelRuns:
             return summary, None
         train, test = self.data(selection)
         train = train.cache()
-        est, grid = modeling.estimator_and_grid(algorithm, "features", self.label, TREE_SEED, MAX_ITER)
-        cv_model = modeling.cross_validate(train, est, grid, self.label, seed=CV_SEED)
+        est, grid = modeling.estimator_and_grid(
+            algorithm, "features", self.label, TREE_SEED if self.seeded else None, MAX_ITER
+        )
+        cv_model = modeling.cross_validate(train, est, grid, self.label, seed=CV_SEED if self.seeded else None)
         best = cv_model.bestModel
         scores = []
         for point, avg in zip(grid, cv_model.avgMetrics):

@@ -128,3 +128,59 @@ def flight_delay_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
 def split_counts(encoded: DataFrame) -> DataFrame:
     """Rows per side of the split."""
     return encoded.groupBy("split").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
+def train_only_inputs(flights: DataFrame, work_dir: str) -> ModelInputs:
+    """Model inputs with every fitted step learned from training rows only.
+
+    The cleaned, derived rows are split first (seed 10, 70/30, drawn once and
+    stored). Fill values, category numbering, layout, F-test scores and
+    selections come from the training side; the test side gets the training
+    fill values (its rows with a null label are not scored) and categories
+    unseen in training set no indicator.
+    """
+    spark = flights.sparkSession
+    drawn = _cached_table(spark, os.path.join(work_dir, "split"), lambda: split_table(mt.prefill_table(flights)))
+    train_raw = drawn.where(F.col("split") == "train").drop("split")
+    fills = imputation.collect_fills(mt.fill_values(train_raw), NUMERIC_COLUMNS)
+    filled = imputation.apply_fills(drawn.where((F.col("split") == "train") | F.col(LABEL).isNotNull()), fills)
+    table = _cached_table(spark, os.path.join(work_dir, "filled"), lambda: filled)
+    train = table.where(F.col("split") == "train").drop("split")
+    space = feature_space(train, work_dir)
+    path = os.path.join(work_dir, "encoded")
+    if table_exists(spark, path):
+        encoded = spark.read.parquet(path)
+    else:
+        encoded = materialize(encoding.encode(table, space.encoder, [LABEL, "split"]), path)
+    runs = ModelRuns(spark, encoded, space, os.path.join(work_dir, "runs"))
+    return ModelInputs(train, space, encoded, runs)
+
+
+def train_only_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
+    """The ten-run leaderboard without test rows leaking into any fitted step."""
+    spark = flights.sparkSession
+    out = os.path.join(work_dir, "leaderboard")
+    if table_exists(spark, out):
+        return spark.read.parquet(out)
+    inputs = train_only_inputs(flights, work_dir)
+    return materialize(inputs.runs.leaderboard().coalesce(1), out)
+
+
+def reference_parity_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
+    """The original job's ten runs over its own modelling table, with its split and seeding."""
+    from tarmac.plans import parity
+
+    spark = flights.sparkSession
+    out = os.path.join(work_dir, "leaderboard")
+    if table_exists(spark, out):
+        return spark.read.parquet(out)
+    path = os.path.join(work_dir, "modelling")
+    table = spark.read.parquet(path) if table_exists(spark, path) else parity.prepare_original(flights, work_dir)
+    space = feature_space(table, work_dir)
+    encoded = _cached_table(
+        spark, os.path.join(work_dir, "encoded"), lambda: encoding.encode(table, space.encoder, [LABEL])
+    )
+    runs = ModelRuns(
+        spark, encoded, space, os.path.join(work_dir, "runs"), per_selection_split=True, seeded=False
+    )
+    return materialize(runs.leaderboard().coalesce(1), out)

@@ -42,8 +42,15 @@ def flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modelling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table, written under the work folder when there is one."""
-    return mt.prepare_modelling_table(flights(spark, data_dir), optional_work_dir(spark, "modelling"))
+    """The modelling table, built once per input version and reused by every report.
+
+    Without a checkpoint folder it is computed lazily instead.
+    """
+    try:
+        work = shared_work_dir(spark, "flight-models", data_dir)
+    except RuntimeError:
+        return mt.prepare_modelling_table(flights(spark, data_dir))
+    return pipeline.modelling_table(flights(spark, data_dir), work)
 
 
 # ---------------------------------------------------------------- cleaning and profiling
@@ -220,9 +227,29 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
+def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Path, size and modification time of every file of the data folder's tables."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha256(os.path.abspath(data_dir).encode())
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:12]
+
+
 def shared_work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A work folder under the checkpoint root, stable for one data folder and library build."""
-    key = hashlib.sha256(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    """A work folder under the checkpoint root, stable for one input version and library build.
+
+    Jobs over the same unchanged input share (and resume) their materialised
+    tables there; a changed input file or library build gets a new folder.
+    """
+    key = _input_fingerprint(spark, data_dir)
     return os.path.join(checkpoint_root(spark), f"{name}-{key}-{_code_fingerprint()}")
 
 
@@ -246,25 +273,30 @@ def normalized_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame
     return fs.normalized_numeric_features(table, fs.fit_layout(table))
 
 
+def feature_space(spark: SparkSession, data_dir: str) -> fs.FeatureSpace:
+    """Layout, encoder, F-test scores and selections fitted on the modelling table."""
+    return pipeline.feature_space(modelling(spark, data_dir), _model_work(spark, data_dir))
+
+
 def f_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """F-test of every vector position against the arrival delay."""
-    return model_inputs(spark, data_dir).space.scores
+    return feature_space(spark, data_dir).scores
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions kept by the fpr, fdr and fwe selectors."""
-    return model_inputs(spark, data_dir).space.selected
+    return feature_space(spark, data_dir).selected
 
 
 def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions kept per selector, out of the full width."""
-    space = model_inputs(spark, data_dir).space
+    space = feature_space(spark, data_dir)
     return selection.selection_summary(space.selected, space.width)
 
 
 def selected_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept positions named by column and category."""
-    return fs.selected_feature_names(model_inputs(spark, data_dir).space)
+    return fs.selected_feature_names(feature_space(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,15 +371,14 @@ def prepare_departure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries of each departure's normalised vector in the history's layout."""
-    layout = model_inputs(spark, data_dir).space.layout
+    layout = feature_space(spark, data_dir).layout
     return dep.encode_departures(prepared_departures(spark, data_dir), layout)
 
 
 def delay_model(spark: SparkSession, data_dir: str):
     """The arrival-delay model fitted on the flight history, stored for reuse."""
-    inputs = model_inputs(spark, data_dir)
     path = os.path.join(_model_work(spark, data_dir), "departure-model")
-    return dep.load_or_fit_delay_model(inputs.modelling, inputs.space, path)
+    return dep.load_or_fit_delay_model(modelling(spark, data_dir), feature_space(spark, data_dir), path)
 
 
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:

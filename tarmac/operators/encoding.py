@@ -104,6 +104,16 @@ def fit_layout(index: DataFrame, numeric: Sequence[str], cols: Sequence[str]) ->
     return FittedLayout(list(numeric), list(cols), labels)
 
 
+def string_indexer(labels: list[list[str]], input_cols: Sequence[str], output_cols: Sequence[str]) -> StringIndexerModel:
+    """A fitted multi-column string indexer for the given label lists (``handleInvalid='keep'``)."""
+    return StringIndexerModel.from_arrays_of_labels(
+        [l if l else ["__empty__"] for l in labels],
+        inputCols=list(input_cols),
+        outputCols=list(output_cols),
+        handleInvalid="keep",
+    )
+
+
 def encoder_model(layout: FittedLayout, output_col: str = "normFeatures") -> PipelineModel:
     """The fitted encoder for ``layout`` as a pipeline model.
 
@@ -114,12 +124,7 @@ def encoder_model(layout: FittedLayout, output_col: str = "normFeatures") -> Pip
     idx_cols = [f"{c}__idx" for c in spark_cols]
     pos_cols = [f"{c}__pos" for c in spark_cols]
     vec_cols = [f"{c}__vec" for c in spark_cols]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [l if l else ["__empty__"] for l in layout.labels],
-        inputCols=spark_cols,
-        outputCols=idx_cols,
-        handleInvalid="keep",
-    )
+    indexer = string_indexer(layout.labels, spark_cols, idx_cols)
     clamps = ", ".join(
         f"CAST(least(`{i}`, {float(max(len(l), 1) - 1)}) AS DOUBLE) AS `{p}`"
         for i, p, l in zip(idx_cols, pos_cols, layout.labels)
@@ -176,12 +181,7 @@ def sparse_entries(df: DataFrame, layout: FittedLayout, keep: Sequence[str]) ->
     ``len(numeric) + len(columns)`` entries.
     """
     idx_cols = [f"{c}__idx" for c in layout.columns]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [l if l else ["__empty__"] for l in layout.labels],
-        inputCols=list(layout.columns),
-        outputCols=idx_cols,
-        handleInvalid="keep",
-    )
+    indexer = string_indexer(layout.labels, layout.columns, idx_cols)
     indexed = indexer.transform(df)
     offset = len(layout.numeric)
     cat_pos = []

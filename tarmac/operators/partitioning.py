@@ -1,0 +1,19 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` (default: all cores).
+
+    CPU-heavy stages (parsing, model fitting) over a small table stored in a
+    few files would otherwise run in a few tasks. A table that already has
+    enough partitions, as any large input does, is returned unchanged, so
+    this adds no shuffle at scale. Streaming DataFrames are left alone.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

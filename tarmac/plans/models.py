@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import modeling
+from tarmac.operators.partitioning import spread
 from tarmac.plans.features import FeatureSpace
 from tarmac.plans.flight_schema import LABEL
 from tarmac.workspace import materialize, table_exists
@@ -146,7 +147,7 @@ class ModelRuns:
         if n_features == 0:
             return summary, None
         train, test = self.data(selection)
-        train = train.cache()
+        train = spread(train).cache()
         est, grid = modeling.estimator_and_grid(
             algorithm, "features", self.label, TREE_SEED if self.seeded else None, MAX_ITER
         )
@@ -215,10 +216,25 @@ class ModelRuns:
     def __post_init__(self):
         self._memory_summaries: dict = {}
         self._memory_predictions: dict = {}
+        self._done: set = set()
 
-    def ensure(self, runs=RUNS) -> None:
-        for algorithm, selection in runs:
-            self.run(algorithm, selection)
+    def ensure(self, runs=RUNS, concurrency: int = 3) -> None:
+        """Finish every run in ``runs``; independent runs are submitted from a few threads.
+
+        Each run is a chain of small iterative jobs, so running a few at once
+        keeps the cluster busy between them.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        todo = [r for r in runs if r not in self._done]
+        if concurrency <= 1 or len(todo) <= 1:
+            for algorithm, selection in todo:
+                self.run(algorithm, selection)
+        else:
+            with ThreadPoolExecutor(max_workers=concurrency) as pool:
+                for future in [pool.submit(self.run, a, s) for a, s in todo]:
+                    future.result()
+        self._done.update(todo)
 
     def summaries(self, runs=RUNS) -> DataFrame:
         self.ensure(runs)

@@ -54,8 +54,23 @@ def history_fills(flights: DataFrame, work_dir: str) -> dict:
     return imputation.collect_fills(mt.fill_values(prefill), NUMERIC_COLUMNS)
 
 
+_SPACES: dict = {}
+
+
 def feature_space(table: DataFrame, work_dir: str, alpha: float = fs.ALPHA) -> fs.FeatureSpace:
-    """Category numbering and F-test scores fitted on ``table``, stored and reused."""
+    """Category numbering and F-test scores fitted on ``table``, stored and reused.
+
+    Within one session the fitted space of a work folder is also kept in
+    memory, so later reports skip rebuilding the encoder.
+    """
+    spark = table.sparkSession
+    key = (id(spark), work_dir, alpha)
+    if key not in _SPACES:
+        _SPACES[key] = _fit_feature_space(table, work_dir, alpha)
+    return _SPACES[key]
+
+
+def _fit_feature_space(table: DataFrame, work_dir: str, alpha: float) -> fs.FeatureSpace:
     spark = table.sparkSession
     index = _cached_table(spark, os.path.join(work_dir, "index"), lambda: fs.category_index(table))
     layout = encoding.fit_layout(index, NUMERIC_FEATURES, CATEGORICAL_COLUMNS)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import encoding, selection
+from tarmac.operators.partitioning import spread
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_FEATURES
+from tarmac.plans.modelling_table import MODELLING_TABLE_SQL
 
 ALPHA = 0.05
 
@@ -36,13 +38,19 @@ def fit_layout(table: DataFrame) -> encoding.FittedLayout:
 
 def normalized_numeric_features(table: DataFrame, layout: encoding.FittedLayout) -> DataFrame:
     """Per row: ArrDelay, the three L1-normalised numerics, active indicators and the L1 of the result."""
-    l1 = encoding.l1_norm(layout)
-    nz = encoding.active_indicators(layout)
+    l1, nz = F.col("__l1"), F.col("__nz")
 
     def norm(c: str):
         return F.when(l1 > 0, F.col(c) / l1).otherwise(F.lit(0.0))
 
-    return table.select(
+    # Norm and indicator count get their own projection, computed once per row.
+    base = table.select(
+        LABEL,
+        *layout.numeric,
+        encoding.l1_norm(layout).alias("__l1"),
+        encoding.active_indicators(layout).alias("__nz"),
+    )
+    return base.select(
         F.col(LABEL),
         norm("DepDelay").alias("norm_dep_delay"),
         norm("TaxiOut").alias("norm_taxi_out"),
@@ -59,7 +67,7 @@ def position_stats(table: DataFrame, layout: encoding.FittedLayout, layout_df: D
     indicator per text column), which a partial/final aggregate sums per
     (column, value); the few summed rows are then matched to positions.
     """
-    l1 = encoding.l1_norm(layout)
+    l1 = F.col("__l1")
     y = F.col(LABEL).cast("double")
     entries = [
         F.struct(F.lit(c).alias("column"), F.lit(None).cast("string").alias("value"), (F.col(c) / l1).alias("x"))
@@ -73,9 +81,10 @@ def position_stats(table: DataFrame, layout: encoding.FittedLayout, layout_df: D
                     F.struct(F.lit(c).alias("column"), F.col(c).alias("value"), (F.lit(1.0) / l1).alias("x")),
                 )
             )
+    # The norm gets its own projection so each row computes it once.
+    normed = spread(table).withColumn("__l1", encoding.l1_norm(layout)).where(l1 > 0)
     exploded = (
-        table.where(l1 > 0)
-        .select(F.explode(F.array(*entries)).alias("e"), y.alias("y"))
+        normed.select(F.explode(F.array(*entries)).alias("e"), y.alias("y"))
         .where(F.col("e").isNotNull())
         .select("e.column", "e.value", "e.x", "y")
     )
@@ -103,19 +112,25 @@ def f_regression_scores(table: DataFrame, layout: encoding.FittedLayout, layout_
 
 @dataclass
 class FeatureSpace:
-    """Fitted layout, encoder, scores and selections of one training table."""
+    """Fitted layout, scores and selections of one training table; the encoder is built on first use."""
 
     layout: encoding.FittedLayout
     layout_df: DataFrame
-    encoder: PipelineModel
     scores: DataFrame
     selected: DataFrame
     selections: dict[str, list[int]] = field(default_factory=dict)
+    _encoder: PipelineModel | None = None
 
     @property
     def width(self) -> int:
         return self.layout.width
 
+    @property
+    def encoder(self) -> PipelineModel:
+        if self._encoder is None:
+            self._encoder = encoding.encoder_model(self.layout)
+        return self._encoder
+
 
 def fit_feature_space(table: DataFrame, alpha: float = ALPHA) -> FeatureSpace:
     """Fit layout, encoder, F-test scores and the three selections on ``table``.
@@ -132,7 +147,7 @@ def fit_feature_space(table: DataFrame, alpha: float = ALPHA) -> FeatureSpace:
     for r in selected.collect():
         chosen[r["mode"]].append(int(r["position"]))
     chosen = {m: sorted(v) for m, v in chosen.items()}
-    return FeatureSpace(layout, layout_df, encoding.encoder_model(layout), scores, selected, chosen)
+    return FeatureSpace(layout, layout_df, scores, selected, chosen)
 
 
 def selected_feature_names(space: FeatureSpace) -> DataFrame:
@@ -140,3 +155,47 @@ def selected_feature_names(space: FeatureSpace) -> DataFrame:
     return space.selected.join(space.layout_df, "position").join(
         space.scores.select("position", "p_value"), "position"
     ).select("mode", "position", "column", "value", "p_value")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``flights`` view, built on the modelling-table
+# statement; tests compare the queries above with them.
+
+
+_CATS = ", ".join(f"('{c}', {i})" for i, c in enumerate(CATEGORICAL_COLUMNS))
+
+CATEGORY_INDEX_SQL = (
+    f"WITH m AS ({MODELLING_TABLE_SQL}), counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", {c} AS value, count(*) AS n FROM m WHERE {c} IS NOT NULL GROUP BY {c}"
+        for c in CATEGORICAL_COLUMNS
+    )
+    + ")\nSELECT \"column\", value, row_number() OVER (PARTITION BY \"column\" ORDER BY n DESC, value) - 1 AS idx, n FROM counts"
+)
+
+FEATURE_LAYOUT_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL}),
+sizes AS (SELECT "column", count(*) AS k FROM idx GROUP BY "column"),
+ord AS (SELECT * FROM (VALUES {_CATS}) t("column", o)),
+offs AS (SELECT s."column", s.k, 3 + coalesce(sum(s.k - 1) OVER (ORDER BY o.o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+         FROM sizes s JOIN ord o USING ("column"))
+SELECT 0 AS position, 'DepDelay' AS "column", NULL::VARCHAR AS value
+UNION ALL SELECT 1, 'TaxiOut', NULL UNION ALL SELECT 2, 'Distance', NULL
+UNION ALL SELECT CAST(offs.off + idx.idx AS INTEGER), idx."column", idx.value FROM idx JOIN offs USING ("column") WHERE idx.idx < offs.k - 1
+"""
+
+NORMALIZED_NUMERIC_FEATURES_SQL = (
+    f"WITH m AS ({MODELLING_TABLE_SQL}), idx AS ({CATEGORY_INDEX_SQL}),\n"
+    "lasts AS (SELECT \"column\", arg_max(value, idx) AS last FROM idx GROUP BY \"column\"),\n"
+    "r AS (SELECT m.*, "
+    + " + ".join(
+        f"(CASE WHEN {c} <> (SELECT last FROM lasts WHERE \"column\" = '{c}') THEN 1 ELSE 0 END)"
+        for c in CATEGORICAL_COLUMNS
+    )
+    + " AS nz FROM m),\n"
+    "n AS (SELECT *, abs(DepDelay) + abs(TaxiOut) + abs(Distance) + nz AS l1 FROM r)\n"
+    "SELECT ArrDelay, CASE WHEN l1 > 0 THEN DepDelay / l1 ELSE 0.0 END AS norm_dep_delay, "
+    "CASE WHEN l1 > 0 THEN TaxiOut / l1 ELSE 0.0 END AS norm_taxi_out, "
+    "CASE WHEN l1 > 0 THEN Distance / l1 ELSE 0.0 END AS norm_distance, CAST(nz AS INTEGER) AS nz_onehot, "
+    "CASE WHEN l1 > 0 THEN 1.0 ELSE 0.0 END AS l1 FROM n"
+)

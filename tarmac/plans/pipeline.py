@@ -83,7 +83,7 @@ def _fit_feature_space(table: DataFrame, work_dir: str, alpha: float) -> fs.Feat
     for r in selected.collect():
         chosen[r["mode"]].append(int(r["position"]))
     chosen = {m: sorted(v) for m, v in chosen.items()}
-    return fs.FeatureSpace(layout, layout_df, encoding.encoder_model(layout), scores, selected, chosen)
+    return fs.FeatureSpace(layout, layout_df, scores, selected, chosen)
 
 
 def encoded_split(table: DataFrame, space: fs.FeatureSpace, work_dir: str) -> DataFrame:

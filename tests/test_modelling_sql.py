@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tarmac.plans import features as fs
 from tarmac.plans import jobs
 from tarmac.plans import modelling_table as mt
 from tests.conftest import data_dir, duck, rows_equal
@@ -29,6 +30,9 @@ CASES = [
     (jobs.outlier_counts, mt.OUTLIER_COUNTS_SQL),
     (jobs.carryover_baseline_metrics, mt.CARRYOVER_BASELINE_METRICS_SQL),
     (jobs.modelling_table_quality_checks, mt.MODELLING_TABLE_QUALITY_CHECKS_SQL),
+    (jobs.category_index, fs.CATEGORY_INDEX_SQL),
+    (jobs.feature_layout, fs.FEATURE_LAYOUT_SQL),
+    (jobs.normalized_numeric_features, fs.NORMALIZED_NUMERIC_FEATURES_SQL),
 ]
 
 

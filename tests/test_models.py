@@ -105,3 +105,33 @@ def test_ols_matches_numpy(spark, inputs):
     row = mt.ols_numeric_baseline(got.modelling).collect()[0]
     for ours, ref in zip([row["intercept"], row["b_dep_delay"], row["b_taxi_out"], row["b_distance"]], beta):
         assert math.isclose(ours, ref, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_f_scores_match_dense_brute_force(inputs):
+    got, _ = inputs
+    pdf = got.encoded.select(LABEL, vector_to_array("normFeatures").alias("v")).toPandas()
+    X = np.array(pdf["v"].tolist())
+    y = pdf[LABEL].to_numpy(dtype=float)
+    scores = {r["position"]: r for r in got.space.scores.collect()}
+    n = len(y)
+    for j in range(X.shape[1]):
+        x = X[:, j]
+        row = scores[j]
+        if np.var(x) == 0:
+            assert row["r"] is None
+            continue
+        r = float(np.corrcoef(x, y)[0, 1])
+        assert math.isclose(row["r"], r, rel_tol=1e-6, abs_tol=1e-9)
+        if abs(r) < 1:
+            assert math.isclose(row["f"], r * r / (1 - r * r) * (n - 2), rel_tol=1e-5, abs_tol=1e-9)
+
+
+def test_selections_match_spark_selector(inputs):
+    from pyspark.ml.feature import UnivariateFeatureSelector
+
+    got, _ = inputs
+    for mode in ("fpr", "fdr", "fwe"):
+        sel = UnivariateFeatureSelector(featuresCol="normFeatures", labelCol=LABEL, outputCol="s", selectionMode=mode)
+        sel.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.05)
+        theirs = set(sel.fit(got.encoded).selectedFeatures)
+        assert set(got.space.selections[mode]) == theirs

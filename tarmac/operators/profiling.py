@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _explode_structs(df: DataFrame, structs: list[Column]) -> DataFrame:
-    return df.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
-
-
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows per (column, value); a null value is its own group.
 
@@ -183,27 +179,32 @@ def outlier_counts(df: DataFrame, fences: dict[str, tuple[float, float]]) -> Dat
     return df.agg(F.array(*structs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
 
 
-def approx_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column and the implied one-hot width.
+def approx_cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct non-null values per column and the implied one-hot width.
 
-    ``approx_width = 3 + Σ(approx_distinct − 1)``, the width of three numeric
-    features followed by one indicator block per column with its last category
-    dropped.
+    ``approx_width = 3 + Σ(approx_distinct − 1)``: three numeric features
+    followed by one indicator block per column with its last category
+    dropped. The count is exact: values are first grouped per (column,
+    value) with a map-side partial aggregate, so the shuffle carries at most
+    one row per distinct value and task; a HyperLogLog sketch at the accuracy
+    this sizing needs costs more per partition than that grouping.
     """
-    structs = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.approx_count_distinct(F.col(c), rsd).cast("long").alias("approx_distinct"),
-        )
-        for c in cols
-    ]
-    per_col = df.agg(F.array(*structs).alias("a")).select(
-        F.explode("a").alias("s"),
-        F.aggregate(
-            F.col("a"), F.lit(3).cast("long"), lambda acc, s: acc + s["approx_distinct"] - 1
-        ).alias("approx_width"),
+    from pyspark.sql import Window
+
+    distinct = (
+        value_counts(df, cols)
+        .where(F.col("value").isNotNull())
+        .groupBy("column")
+        .agg(F.count(F.lit(1)).cast("long").alias("approx_distinct"))
+    )
+    present = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    per_col = present.join(distinct, "column", "left").select(
+        "column", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
+    )
+    width = F.lit(3) + F.sum(F.greatest(F.col("approx_distinct") - 1, F.lit(0))).over(
+        Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return per_col.select("s.column", "s.approx_distinct", "approx_width")
+    return per_col.withColumn("approx_width", width.cast("long"))
 
 
 def heavy_hitters(df: DataFrame, cols: Sequence[str], min_share: float = 0.01) -> DataFrame:

@@ -618,3 +618,15 @@ UNION ALL SELECT 'positive_distance', count(*) FILTER (WHERE coalesce(Distance <
        count(*) FILTER (WHERE coalesce(Distance <= 0, true)) FROM m
 UNION ALL SELECT 'not_empty', count(*) > 0, 0 FROM m
 """
+
+APPROX_CATEGORY_CARDINALITY_SQL = (
+    f"WITH m AS ({MODELLING_TABLE_SQL}), d AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS approx_distinct FROM m" for c in _TEXT)
+    + ")\nSELECT \"column\", approx_distinct, CAST(3 + sum(greatest(approx_distinct - 1, 0)) OVER () AS BIGINT) AS approx_width FROM d"
+)
+
+HEAVY_HITTER_CATEGORIES_SQL = (
+    f"WITH m AS ({MODELLING_TABLE_SQL}), c AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value, count(*) AS n FROM m GROUP BY {c}" for c in _TEXT)
+    + ")\nSELECT \"column\", value, n AS approx_n FROM c WHERE value IS NOT NULL AND n >= 0.01 * (SELECT count(*) FROM m)"
+)

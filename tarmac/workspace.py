@@ -34,7 +34,6 @@ def checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
                 "intermediate tables"
             )
         spark.sparkContext.setCheckpointDir(default)
-        spark.conf.set(CHECKPOINT_CONF, default)
         root = default
     if root.startswith("file:"):
         root = root[len("file:"):]

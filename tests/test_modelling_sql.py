@@ -30,6 +30,8 @@ CASES = [
     (jobs.outlier_counts, mt.OUTLIER_COUNTS_SQL),
     (jobs.carryover_baseline_metrics, mt.CARRYOVER_BASELINE_METRICS_SQL),
     (jobs.modelling_table_quality_checks, mt.MODELLING_TABLE_QUALITY_CHECKS_SQL),
+    (jobs.approx_category_cardinality, mt.APPROX_CATEGORY_CARDINALITY_SQL),
+    (jobs.heavy_hitter_categories, mt.HEAVY_HITTER_CATEGORIES_SQL),
     (jobs.category_index, fs.CATEGORY_INDEX_SQL),
     (jobs.feature_layout, fs.FEATURE_LAYOUT_SQL),
     (jobs.normalized_numeric_features, fs.NORMALIZED_NUMERIC_FEATURES_SQL),

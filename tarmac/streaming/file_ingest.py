@@ -1,58 +1,55 @@
 """Incremental ingestion of delivered flight CSV files with Structured Streaming.
 
 Files land whole in a landing folder (for instance by an atomic rename) and
-are picked up oldest first. Each file is read as one text value so that line
-numbers are known, split into lines, and parsed by the same rules as the
-batch ingestion. The parquet file sink and the checkpoint make every file's
-rows appear exactly once, however often the job is stopped and restarted.
+are picked up oldest first. The stream itself only lists new files (a
+``binaryFile`` source whose content is never read); each micro-batch then
+reads its files with the batch reader, numbering lines per file split
+(:func:`tarmac.plans.ingest.read_flight_csv_files`), and writes the typed
+rows under its batch id. The checkpoint records which files each batch
+took; a replayed batch overwrites its own output, so every file's rows
+appear exactly once however often the job stops and restarts.
 """
 
 from __future__ import annotations
 
-import re
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.plans.ingest import parse_flight_lines
+from tarmac.plans.ingest import read_flight_csv_files
 
 
-def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """``(file_name, line_no, line)`` of files arriving under ``landing``.
-
-    ``file_name`` is the file's path relative to ``landing``; lines are split
-    at ``\\n`` (a trailing ``\\r`` is removed) and numbered from 0.
-    """
-    raw = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+def new_files(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
+    """Paths of files arriving under ``landing``, oldest first, contents unread."""
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-    )
-    root = re.escape(landing.rstrip("/").split("/")[-1])
-    named = raw.select(
-        F.regexp_extract(F.input_file_name(), f"/{root}/(.*)$", 1).alias("file_name"),
-        F.split(F.col("value"), "\n", -1).alias("lines"),
-    )
-    lines = named.select("file_name", F.size("lines").alias("n"), F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.where(~((F.col("line_no") == F.col("n") - 1) & (F.col("line") == "")))
-    return lines.select(
-        "file_name", F.col("line_no").cast("long").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+        .select("path")
     )
 
 
 def start_ingest(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the typed rows of every newly landed file to parquet at ``output``."""
-    typed = parse_flight_lines(read_file_stream(spark, landing))
-    writer = (
-        typed.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Append the typed rows of every newly landed file under ``output/batch_id=<n>``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(r["path"] for r in batch.collect())
+        if not paths:
+            return
+        typed = read_flight_csv_files(batch.sparkSession, paths, root=landing)
+        typed.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+
+    writer = new_files(spark, landing).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def ingested(spark: SparkSession, output: str) -> DataFrame:
+    """The typed table written so far (without the batch id)."""
+    return spark.read.parquet(output).drop("batch_id")

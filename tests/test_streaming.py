@@ -45,7 +45,7 @@ def test_file_ingest_resumes_without_loss_or_repeats(spark):
     file_ingest.start_ingest(spark, landing, out, ckpt).awaitTermination()
     _write(os.path.join(landing, "m2", "b.csv"), [HEADER_LINE, row.replace(",150,", ",1.5,"), row], t0 + 10)
     file_ingest.start_ingest(spark, landing, out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+    got = file_ingest.ingested(spark, out)
     keys = sorted((r["file_name"], r["line_no"]) for r in got.collect())
     assert keys == [("m1/a.csv", 1), ("m1/a.csv", 2), ("m2/b.csv", 1), ("m2/b.csv", 2)]
     assert got.columns == ["file_name", "line_no", *FLIGHT_COLUMNS]

@@ -382,8 +382,10 @@ def delay_model(spark: SparkSession, data_dir: str):
 
 
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated arrival delay of each departure at take-off."""
-    return dep.score(prepared_departures(spark, data_dir), delay_model(spark, data_dir))
+    """Estimated arrival delay of each departure at take-off, written under the work folder."""
+    scores = dep.score(prepared_departures(spark, data_dir), delay_model(spark, data_dir))
+    out = _output(spark, "departure-scores")
+    return scores if out is None else materialize(scores, out)
 
 
 def train_only_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,28 @@ def read_departure_stream(spark: SparkSession, landing: str, schema: StructType,
     )
 
 
-def start_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless a provider is set.
+
+    The id set of an exact, watermark-free dedup grows with every departure
+    ever seen; the default in-memory provider would hold it all on the heap.
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    current = spark.conf.get(_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
+def start_dedup(
+    stream: DataFrame, output: str, checkpoint: str, available_now: bool = True, rocksdb: bool = True
+) -> StreamingQuery:
     """Emit each dep_id once, from its first message, into parquet at ``output``."""
+    if rocksdb:
+        use_rocksdb_state(stream.sparkSession)
     deduped = stream.dropDuplicates(["dep_id"])
     writer = (
         deduped.writeStream.format("parquet")

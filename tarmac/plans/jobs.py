@@ -161,6 +161,11 @@ def heavy_hitter_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.heavy_hitter_categories(modelling(spark, data_dir))
 
 
+def delay_by_carrier_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean and median arrival delay per carrier and route."""
+    return mt.delay_by_carrier_route(modelling(spark, data_dir))
+
+
 def modelling_table_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-training checks of the modelling table."""
     return mt.modelling_table_quality_checks(modelling(spark, data_dir))
@@ -409,3 +414,8 @@ def reference_parity_leaderboard(spark: SparkSession, data_dir: str) -> DataFram
     else:
         typed = materialize(ingest.ingest_flight_files(flight_files(spark, data_dir), None), typed_path)
     return pipeline.reference_parity_leaderboard(typed.drop("file_name", "line_no"), work)
+
+
+def delay_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named feature importances of the model that scores departures."""
+    return dep.feature_importance(delay_model(spark, data_dir), feature_space(spark, data_dir))

@@ -288,6 +288,21 @@ def heavy_hitter_categories(modelling: DataFrame, min_share: float = 0.01) -> Da
     return profiling.heavy_hitters(modelling, CATEGORICAL_COLUMNS, min_share)
 
 
+def delay_by_carrier_route(modelling: DataFrame) -> DataFrame:
+    """Flights, mean and median imputed arrival delay per carrier and origin–destination pair.
+
+    A single aggregate keyed by (carrier, origin, destination): the hub
+    airport's routes are pre-aggregated in every task before the shuffle, and
+    the median comes from ``percentile_disc``, whose state per route is a
+    value → count map rather than the route's rows.
+    """
+    return modelling.groupBy("UniqueCarrier", "Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(LABEL).cast("double").alias("mean_arr_delay"),
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {LABEL})").cast("double").alias("median_arr_delay"),
+    )
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -630,3 +645,9 @@ HEAVY_HITTER_CATEGORIES_SQL = (
     + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", {c} AS value, count(*) AS n FROM m GROUP BY {c}" for c in _TEXT)
     + ")\nSELECT \"column\", value, n AS approx_n FROM c WHERE value IS NOT NULL AND n >= 0.01 * (SELECT count(*) FROM m)"
 )
+
+DELAY_BY_CARRIER_ROUTE_SQL = f"""
+SELECT UniqueCarrier, Origin, Dest, count(*) AS flights, avg(ArrDelay) AS mean_arr_delay,
+       CAST(quantile_disc(ArrDelay, 0.5) AS DOUBLE) AS median_arr_delay
+FROM ({MODELLING_TABLE_SQL}) GROUP BY UniqueCarrier, Origin, Dest
+"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.modelling_table_quality_checks, mt.MODELLING_TABLE_QUALITY_CHECKS_SQL),
     (jobs.approx_category_cardinality, mt.APPROX_CATEGORY_CARDINALITY_SQL),
     (jobs.heavy_hitter_categories, mt.HEAVY_HITTER_CATEGORIES_SQL),
+    (jobs.delay_by_carrier_route, mt.DELAY_BY_CARRIER_ROUTE_SQL),
     (jobs.category_index, fs.CATEGORY_INDEX_SQL),
     (jobs.feature_layout, fs.FEATURE_LAYOUT_SQL),
     (jobs.normalized_numeric_features, fs.NORMALIZED_NUMERIC_FEATURES_SQL),

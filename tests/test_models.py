@@ -135,3 +135,13 @@ def test_selections_match_spark_selector(inputs):
         sel.setFeatureType("continuous").setLabelType("continuous").setSelectionThreshold(0.05)
         theirs = set(sel.fit(got.encoded).selectedFeatures)
         assert set(got.space.selections[mode]) == theirs
+
+
+def test_feature_importance_of_the_delay_model(spark, inputs):
+    from tarmac.plans import departures as dep
+
+    got, _ = inputs
+    model = dep.fit_delay_model(got.modelling, got.space)
+    imp = dep.feature_importance(model, got.space).collect()
+    assert {r["position"] for r in imp} == set(got.space.selections["fwe"])
+    assert math.isclose(sum(r["importance"] for r in imp), 1.0, rel_tol=1e-9) or sum(r["importance"] for r in imp) == 0

@@ -20,7 +20,7 @@ from tarmac.plans import features as fs
 from tarmac.plans import departures as dep
 from tarmac.plans import ingest, pipeline
 from tarmac.plans import modelling_table as mt
-from tarmac.workspace import checkpoint_root, materialize, new_work_dir, table_exists
+from tarmac.workspace import checkpoint_root, materialize, new_work_dir, stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -348,8 +348,7 @@ def flight_delay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the ten-run leaderboard, resumable under its work folder."""
     work = shared_work_dir(spark, "flight-leaderboard", data_dir)
     typed = ingest.ingest_flight_files(flight_files(spark, data_dir), None)
-    typed_path = os.path.join(work, "typed")
-    typed = spark.read.parquet(typed_path) if table_exists(spark, typed_path) else materialize(typed, typed_path)
+    typed = stage(spark, os.path.join(work, "typed"), lambda: typed)
     return pipeline.flight_delay_leaderboard(typed.drop("file_name", "line_no"), work)
 
 
@@ -408,11 +407,9 @@ def reference_parity_modelling_table(spark: SparkSession, data_dir: str) -> Data
 def reference_parity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the original job's ten-run leaderboard, quirks included."""
     work = shared_work_dir(spark, "parity-leaderboard", data_dir)
-    typed_path = os.path.join(work, "typed")
-    if table_exists(spark, typed_path):
-        typed = spark.read.parquet(typed_path)
-    else:
-        typed = materialize(ingest.ingest_flight_files(flight_files(spark, data_dir), None), typed_path)
+    typed = stage(
+        spark, os.path.join(work, "typed"), lambda: ingest.ingest_flight_files(flight_files(spark, data_dir), None)
+    )
     return pipeline.reference_parity_leaderboard(typed.drop("file_name", "line_no"), work)
 
 

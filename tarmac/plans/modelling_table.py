@@ -43,7 +43,7 @@ from tarmac.plans.flight_schema import (
     PROFILED_NUMERIC,
     REDUNDANT_COLUMNS,
 )
-from tarmac.workspace import materialize
+from tarmac.workspace import stage
 
 
 # ---------------------------------------------------------------- cleaning
@@ -125,11 +125,12 @@ def prepare(flights: DataFrame, work_dir: str | None = None, text_strategy: str
     """
     prefill = prefill_table(flights)
     if work_dir is not None:
-        prefill = materialize(prefill, os.path.join(work_dir, "prefill"))
+        prefill = stage(flights.sparkSession, os.path.join(work_dir, "prefill"), lambda: prefill_table(flights))
     fills = imputation.collect_fills(fill_values(prefill, text_strategy), NUMERIC_COLUMNS)
     table = imputation.apply_fills(prefill, fills).select(*MODELLING_COLUMNS)
     if work_dir is not None:
-        table = materialize(table, os.path.join(work_dir, "modelling"))
+        filled = table
+        table = stage(flights.sparkSession, os.path.join(work_dir, "modelling"), lambda: filled)
     return table, fills
 
 

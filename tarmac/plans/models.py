@@ -23,7 +23,7 @@ from tarmac.operators import modeling
 from tarmac.operators.partitioning import spread
 from tarmac.plans.features import FeatureSpace
 from tarmac.plans.flight_schema import LABEL
-from tarmac.workspace import materialize, table_exists
+from tarmac.workspace import completed_attempt, materialize, stage_exists, write_attempt
 
 SPLIT_SEED = 10
 CV_SEED = 7
@@ -195,13 +195,13 @@ class ModelRuns:
     def run(self, algorithm: str, selection: str) -> None:
         """Fit one run unless the store already holds it."""
         run_dir = self._run_dir(algorithm, selection)
-        if run_dir is not None and table_exists(self.spark, os.path.join(run_dir, "summary")):
+        if run_dir is not None and stage_exists(self.spark, os.path.join(run_dir, "summary")):
             return
         summary, predictions = self._fit(algorithm, selection)
         if predictions is not None:
             scored = predictions
             if run_dir is not None:
-                scored = materialize(predictions, os.path.join(run_dir, "predictions"))
+                scored = self.spark.read.parquet(write_attempt(predictions, os.path.join(run_dir, "predictions")))
             else:
                 scored = predictions.cache()
             m = modeling.regression_metrics(scored, self.label).collect()[0]
@@ -209,7 +209,7 @@ class ModelRuns:
             self._memory_predictions[(algorithm, selection)] = scored
         row = self.spark.createDataFrame([summary], SUMMARY_SCHEMA)
         if run_dir is not None:
-            row.write.mode("overwrite").parquet(os.path.join(run_dir, "summary"))
+            write_attempt(row, os.path.join(run_dir, "summary"))
         else:
             self._memory_summaries[(algorithm, selection)] = row.cache()
 
@@ -242,7 +242,7 @@ class ModelRuns:
         for algorithm, selection in runs:
             run_dir = self._run_dir(algorithm, selection)
             if run_dir is not None:
-                frames.append(self.spark.read.parquet(os.path.join(run_dir, "summary")))
+                frames.append(self.spark.read.parquet(completed_attempt(self.spark, os.path.join(run_dir, "summary"))))
             else:
                 frames.append(self._memory_summaries[(algorithm, selection)])
         out = frames[0]
@@ -255,8 +255,9 @@ class ModelRuns:
         frames = []
         for algorithm, selection in runs:
             run_dir = self._run_dir(algorithm, selection)
-            if run_dir is not None and table_exists(self.spark, os.path.join(run_dir, "predictions")):
-                frames.append(self.spark.read.parquet(os.path.join(run_dir, "predictions")))
+            done = None if run_dir is None else completed_attempt(self.spark, os.path.join(run_dir, "predictions"))
+            if done is not None:
+                frames.append(self.spark.read.parquet(done))
             elif (algorithm, selection) in self._memory_predictions:
                 frames.append(self._memory_predictions[(algorithm, selection)])
         if not frames:

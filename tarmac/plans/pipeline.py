@@ -28,21 +28,19 @@ from tarmac.plans import features as fs
 from tarmac.plans import modelling_table as mt
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS, NUMERIC_FEATURES
 from tarmac.plans.models import ModelRuns, split_table
-from tarmac.workspace import materialize, table_exists
+from tarmac.workspace import completed_attempt, stage, stage_exists
 
 
 def _cached_table(spark: SparkSession, path: str, build) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return materialize(build(), path)
+    return stage(spark, path, build)
 
 
 def modelling_table(flights: DataFrame, work_dir: str) -> DataFrame:
     """The modelling table under ``work_dir/modelling``, built once."""
     spark = flights.sparkSession
-    path = os.path.join(work_dir, "modelling")
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
+    done = completed_attempt(spark, os.path.join(work_dir, "modelling"))
+    if done is not None:
+        return spark.read.parquet(done)
     return mt.prepare_modelling_table(flights, work_dir)
 
 
@@ -50,7 +48,7 @@ def history_fills(flights: DataFrame, work_dir: str) -> dict:
     """Fill values learned from the flight history (the pre-imputation rows under ``work_dir``)."""
     spark = flights.sparkSession
     modelling_table(flights, work_dir)
-    prefill = spark.read.parquet(os.path.join(work_dir, "prefill"))
+    prefill = spark.read.parquet(completed_attempt(spark, os.path.join(work_dir, "prefill")))
     return imputation.collect_fills(mt.fill_values(prefill), NUMERIC_COLUMNS)
 
 
@@ -89,11 +87,9 @@ def _fit_feature_space(table: DataFrame, work_dir: str, alpha: float) -> fs.Feat
 def encoded_split(table: DataFrame, space: fs.FeatureSpace, work_dir: str) -> DataFrame:
     """Label, normalised vector and split side, drawn once and stored."""
     spark = table.sparkSession
-    path = os.path.join(work_dir, "encoded")
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    encoded = encoding.encode(table, space.encoder, [LABEL])
-    return split_table(encoded, path)
+    return stage(
+        spark, os.path.join(work_dir, "encoded"), lambda: split_table(encoding.encode(table, space.encoder, [LABEL]))
+    )
 
 
 @dataclass
@@ -131,13 +127,13 @@ def flight_delay_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
     """The whole job from typed flight records; returns the stored ten-row leaderboard."""
     spark = flights.sparkSession
     out = os.path.join(work_dir, "leaderboard")
-    if table_exists(spark, out):
-        return spark.read.parquet(out)
+    if stage_exists(spark, out):
+        return stage(spark, out, None)
     table = modelling_table(flights, work_dir)
     pre_model_reports(flights, table, work_dir)
     mt.assert_quality(table)
     inputs = model_inputs(flights, work_dir)
-    return materialize(inputs.runs.leaderboard().coalesce(1), out)
+    return stage(spark, out, lambda: inputs.runs.leaderboard().coalesce(1))
 
 
 def split_counts(encoded: DataFrame) -> DataFrame:
@@ -162,11 +158,9 @@ def train_only_inputs(flights: DataFrame, work_dir: str) -> ModelInputs:
     table = _cached_table(spark, os.path.join(work_dir, "filled"), lambda: filled)
     train = table.where(F.col("split") == "train").drop("split")
     space = feature_space(train, work_dir)
-    path = os.path.join(work_dir, "encoded")
-    if table_exists(spark, path):
-        encoded = spark.read.parquet(path)
-    else:
-        encoded = materialize(encoding.encode(table, space.encoder, [LABEL, "split"]), path)
+    encoded = stage(
+        spark, os.path.join(work_dir, "encoded"), lambda: encoding.encode(table, space.encoder, [LABEL, "split"])
+    )
     runs = ModelRuns(spark, encoded, space, os.path.join(work_dir, "runs"))
     return ModelInputs(train, space, encoded, runs)
 
@@ -175,10 +169,10 @@ def train_only_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
     """The ten-run leaderboard without test rows leaking into any fitted step."""
     spark = flights.sparkSession
     out = os.path.join(work_dir, "leaderboard")
-    if table_exists(spark, out):
-        return spark.read.parquet(out)
+    if stage_exists(spark, out):
+        return stage(spark, out, None)
     inputs = train_only_inputs(flights, work_dir)
-    return materialize(inputs.runs.leaderboard().coalesce(1), out)
+    return stage(spark, out, lambda: inputs.runs.leaderboard().coalesce(1))
 
 
 def reference_parity_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
@@ -187,10 +181,10 @@ def reference_parity_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame
 
     spark = flights.sparkSession
     out = os.path.join(work_dir, "leaderboard")
-    if table_exists(spark, out):
-        return spark.read.parquet(out)
-    path = os.path.join(work_dir, "modelling")
-    table = spark.read.parquet(path) if table_exists(spark, path) else parity.prepare_original(flights, work_dir)
+    if stage_exists(spark, out):
+        return stage(spark, out, None)
+    done = completed_attempt(spark, os.path.join(work_dir, "modelling"))
+    table = spark.read.parquet(done) if done is not None else parity.prepare_original(flights, work_dir)
     space = feature_space(table, work_dir)
     encoded = _cached_table(
         spark, os.path.join(work_dir, "encoded"), lambda: encoding.encode(table, space.encoder, [LABEL])
@@ -198,4 +192,4 @@ def reference_parity_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame
     runs = ModelRuns(
         spark, encoded, space, os.path.join(work_dir, "runs"), per_selection_split=True, seeded=False
     )
-    return materialize(runs.leaderboard().coalesce(1), out)
+    return stage(spark, out, lambda: runs.leaderboard().coalesce(1))

@@ -10,8 +10,9 @@ duplicates output.
   RocksDB provider for large id sets), with no watermark, because a copy may
   arrive arbitrarily late. The file sink commits each batch exactly once.
 * :func:`start_scoring` prepares and scores every message with a model fitted
-  beforehand and writes each micro-batch's scores under its batch id
-  (overwritten on replay); :func:`latest_scores` reads them back as one
+  beforehand and writes each micro-batch's scores under its batch id (a
+  replay adds an identical attempt, never replaces files);
+  :func:`latest_scores` reads one completed attempt per batch and keeps one
   upserted score per dep_id, the latest batch winning.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.plans import departures as dep
+from tarmac.workspace import completed_children, write_attempt
 
 
 def read_departure_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
@@ -79,12 +81,16 @@ def start_scoring(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score each micro-batch of messages; batch ``n`` is written to ``output/batch_id=n``."""
+    """Score each micro-batch of messages into ``output/batch-<n>/attempt-*``.
+
+    A replayed batch writes a second attempt of the same scores; readers take
+    one completed attempt per batch, so nothing is counted twice.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = dep.prepare_departure_features(batch, fills)
         scored = dep.score(prepared, model).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        scored.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        write_attempt(scored, os.path.join(output, f"batch-{batch_id:012d}"))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -93,7 +99,10 @@ def start_scoring(
 
 def latest_scores(spark: SparkSession, output: str) -> DataFrame:
     """One score per dep_id: the one written by the latest micro-batch."""
-    scored = spark.read.parquet(output)
+    done = completed_children(spark, output)
+    if not done:
+        return spark.createDataFrame([], "dep_id long, predicted_arr_delay double")
+    scored = spark.read.parquet(*done)
     return scored.groupBy("dep_id").agg(
         F.max_by("predicted_arr_delay", "batch_id").cast("double").alias("predicted_arr_delay")
     )

@@ -6,8 +6,9 @@ are picked up oldest first. The stream itself only lists new files (a
 reads its files with the batch reader, numbering lines per file split
 (:func:`tarmac.plans.ingest.read_flight_csv_files`), and writes the typed
 rows under its batch id. The checkpoint records which files each batch
-took; a replayed batch overwrites its own output, so every file's rows
-appear exactly once however often the job stops and restarts.
+took; each batch writes a new attempt folder under its batch id and readers
+take one completed attempt per batch, so every file's rows appear exactly
+once however often the job stops and restarts, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.ingest import read_flight_csv_files
+from tarmac.workspace import completed_children, write_attempt
 
 
 def new_files(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
@@ -36,14 +38,14 @@ def new_files(spark: SparkSession, landing: str, files_per_batch: int = 16) -> D
 def start_ingest(
     spark: SparkSession, landing: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the typed rows of every newly landed file under ``output/batch_id=<n>``."""
+    """Append the typed rows of every newly landed file under ``output/batch-<n>/attempt-*``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r["path"] for r in batch.collect())
         if not paths:
             return
         typed = read_flight_csv_files(batch.sparkSession, paths, root=landing)
-        typed.write.mode("overwrite").parquet(os.path.join(output, f"batch_id={batch_id}"))
+        write_attempt(typed, os.path.join(output, f"batch-{batch_id:012d}"))
 
     writer = new_files(spark, landing).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -51,5 +53,11 @@ def start_ingest(
 
 
 def ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The typed table written so far (without the batch id)."""
-    return spark.read.parquet(output).drop("batch_id")
+    """The typed table written so far: one completed attempt per batch."""
+    from tarmac.plans.flight_schema import FLIGHT_SCHEMA
+
+    done = completed_children(spark, output)
+    if not done:
+        keys = "file_name string, line_no long, "
+        return spark.createDataFrame([], keys + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHT_SCHEMA))
+    return spark.read.parquet(*done)

@@ -46,17 +46,64 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and return the table read back.
+    """Write ``df`` as parquet at the new folder ``path`` and return the table read back.
 
     Reading the written files gives a plan without the upstream lineage and a
     partitioning that is stable across re-reads, so random splits over it are
-    repeatable.
+    repeatable. An existing folder is never replaced: the write fails instead.
     """
     out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first completed ``attempt-*`` table under ``folder`` (by name), or None.
+
+    Stages that may be retried write each try into its own attempt folder;
+    a try that died half-way leaves a folder without a success marker, which
+    readers skip and nothing deletes.
+    """
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("attempt-")
+    )
+    for name in names:
+        candidate = folder.rstrip("/") + "/" + name
+        if path_exists(spark, candidate + "/_SUCCESS"):
+            return candidate
+    return None
+
+
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a new attempt folder under ``folder``; return its path."""
+    path = folder.rstrip("/") + f"/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def stage(spark: SparkSession, folder: str, build) -> DataFrame:
+    """The stored table of a stage, building and writing it on first use."""
+    done = completed_attempt(spark, folder)
+    if done is None:
+        done = write_attempt(build(), folder)
+    return spark.read.parquet(done)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Create an empty success marker in ``folder``."""
+    fs, root = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
+    fs.create(root, False).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -68,3 +115,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a completed parquet table (with its success marker) is at ``path``."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def completed_children(spark: SparkSession, root: str) -> list[str]:
+    """The completed attempt of every sub-folder of ``root`` that has one."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    out = []
+    for st in sorted(fs.listStatus(base), key=lambda s: s.getPath().getName()):
+        if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")):
+            done = completed_attempt(spark, root.rstrip("/") + "/" + st.getPath().getName())
+            if done is not None:
+                out.append(done)
+    return out
+
+
+def stage_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a stage folder holds a completed attempt."""
+    return completed_attempt(spark, folder) is not None

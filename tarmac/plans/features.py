@@ -157,7 +157,7 @@ def selected_feature_names(space: FeatureSpace) -> DataFrame:
     ).select("mode", "position", "column", "value", "p_value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the ``flights`` view, built on the modelling-table
 # statement; tests compare the queries above with them.
 

@@ -397,20 +397,20 @@ def train_only_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.train_only_leaderboard(flights(spark, data_dir), shared_work_dir(spark, "train-only", data_dir))
 
 
-def reference_parity_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def original_job_modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table built with the original job's derivation and fill rules."""
     from tarmac.plans import parity
 
     return parity.prepare_original(flights(spark, data_dir), optional_work_dir(spark, "parity-modelling"))
 
 
-def reference_parity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def original_job_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the original job's ten-run leaderboard, quirks included."""
     work = shared_work_dir(spark, "parity-leaderboard", data_dir)
     typed = stage(
         spark, os.path.join(work, "typed"), lambda: ingest.ingest_flight_files(flight_files(spark, data_dir), None)
     )
-    return pipeline.reference_parity_leaderboard(typed.drop("file_name", "line_no"), work)
+    return pipeline.original_job_leaderboard(typed.drop("file_name", "line_no"), work)
 
 
 def delay_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -415,7 +415,7 @@ def ols_numeric_baseline(modelling: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over views named after the tables (``flights``), stating
 # what the queries above return; tests compare both.
 

@@ -175,7 +175,7 @@ def train_only_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
     return stage(spark, out, lambda: inputs.runs.leaderboard().coalesce(1))
 
 
-def reference_parity_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
+def original_job_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
     """The original job's ten runs over its own modelling table, with its split and seeding."""
     from tarmac.plans import parity
 

@@ -30,6 +30,9 @@ CV_SEED = 7
 TREE_SEED = 42
 MAX_ITER = 10
 GLR_MAX_FEATURES = 4096
+# Grid points fitted at once inside one cross-validation, and runs in flight.
+CV_PARALLELISM = 3
+RUN_CONCURRENCY = 3
 
 # Runs of the leaderboard, in report order, and their report labels.
 RUNS = [
@@ -151,7 +154,14 @@ class ModelRuns:
         est, grid = modeling.estimator_and_grid(
             algorithm, "features", self.label, TREE_SEED if self.seeded else None, MAX_ITER
         )
-        cv_model = modeling.cross_validate(train, est, grid, self.label, seed=CV_SEED if self.seeded else None)
+        cv_model = modeling.cross_validate(
+            train,
+            est,
+            grid,
+            self.label,
+            parallelism=max(1, min(len(grid), CV_PARALLELISM)),
+            seed=CV_SEED if self.seeded else None,
+        )
         best = cv_model.bestModel
         scores = []
         for point, avg in zip(grid, cv_model.avgMetrics):
@@ -218,7 +228,7 @@ class ModelRuns:
         self._memory_predictions: dict = {}
         self._done: set = set()
 
-    def ensure(self, runs=RUNS, concurrency: int = 3) -> None:
+    def ensure(self, runs=RUNS, concurrency: int = RUN_CONCURRENCY) -> None:
         """Finish every run in ``runs``; independent runs are submitted from a few threads.
 
         Each run is a chain of small iterative jobs, so running a few at once

@@ -145,3 +145,20 @@ def test_feature_importance_of_the_delay_model(spark, inputs):
     imp = dep.feature_importance(model, got.space).collect()
     assert {r["position"] for r in imp} == set(got.space.selections["fwe"])
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, rel_tol=1e-9) or sum(r["importance"] for r in imp) == 0
+
+
+def test_small_subsets_keep_ten_rows(spark):
+    flights = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flights.parquet"))
+    top = flights.groupBy("UniqueCarrier").count().orderBy(F.desc("count"), "UniqueCarrier").first()[0]
+    # One carrier on one weekday: two text columns hold a single category.
+    one_carrier = flights.where((F.col("UniqueCarrier") == top) & (F.col("DayOfWeek") == "3"))
+    tiny = spark.createDataFrame(
+        flights.orderBy("Year", "Month", "DayofMonth", "FlightNum", "TailNum", "DepTime").limit(12).collect(), flights.schema
+    )
+    for subset in (one_carrier, tiny):
+        got = pipeline.model_inputs(subset, tempfile.mkdtemp(prefix="tarmac-subset-"))
+        rows = {r["Algorithm"]: r for r in got.runs.leaderboard().collect()}
+        assert len(rows) == 10
+        for algorithm, selection in RUNS:
+            r = rows[f"{ALGORITHM_NAMES[algorithm]} - {SELECTION_NAMES[selection]} Selection"]
+            assert (r["RMSE"] is None) == (not got.space.selections[selection])

@@ -197,5 +197,5 @@ NORMALIZED_NUMERIC_FEATURES_SQL = (
     "SELECT ArrDelay, CASE WHEN l1 > 0 THEN DepDelay / l1 ELSE 0.0 END AS norm_dep_delay, "
     "CASE WHEN l1 > 0 THEN TaxiOut / l1 ELSE 0.0 END AS norm_taxi_out, "
     "CASE WHEN l1 > 0 THEN Distance / l1 ELSE 0.0 END AS norm_distance, CAST(nz AS INTEGER) AS nz_onehot, "
-    "CASE WHEN l1 > 0 THEN 1.0 ELSE 0.0 END AS l1 FROM n"
+    "CAST(CASE WHEN l1 > 0 THEN 1 ELSE 0 END AS DOUBLE) AS l1 FROM n"
 )

@@ -114,11 +114,13 @@ def string_indexer(labels: list[list[str]], input_cols: Sequence[str], output_co
     )
 
 
-def encoder_model(layout: FittedLayout, output_col: str = "normFeatures") -> PipelineModel:
+def encoder_model(layout: FittedLayout, output_col: str = "normFeatures", normalize: bool = True) -> PipelineModel:
     """The fitted encoder for ``layout`` as a pipeline model.
 
     Unseen categories get index k from the indexer and are clamped to k − 1,
     the dropped last category, so they set no indicator and never fail.
+    ``normalize=False`` skips the row-wise L1 scaling and outputs the
+    assembled vector as it is.
     """
     spark_cols = layout.columns
     idx_cols = [f"{c}__idx" for c in spark_cols]
@@ -139,6 +141,9 @@ def encoder_model(layout: FittedLayout, output_col: str = "normFeatures") -> Pip
         [tuple(float(max(len(l), 1) - 1) for l in layout.labels)], ", ".join(f"`{p}` double" for p in pos_cols)
     )
     onehot = OneHotEncoder(inputCols=pos_cols, outputCols=vec_cols, dropLast=True).fit(top)
+    if not normalize:
+        assembler = VectorAssembler(inputCols=list(layout.numeric) + vec_cols, outputCol=output_col)
+        return PipelineModel(stages=[indexer, clamp, onehot, assembler])
     assembler = VectorAssembler(inputCols=list(layout.numeric) + vec_cols, outputCol="__features")
     normalizer = Normalizer(inputCol="__features", outputCol=output_col, p=1.0)
     return PipelineModel(stages=[indexer, clamp, onehot, assembler, normalizer])

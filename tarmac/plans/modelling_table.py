@@ -117,15 +117,22 @@ def fill_values(prefill: DataFrame, text_strategy: str = "mode") -> DataFrame:
     return numeric.unionByName(text.select("column", "fill_value", "n_filled"))
 
 
-def prepare(flights: DataFrame, work_dir: str | None = None, text_strategy: str = "mode"):
+def prepare(flights: DataFrame, work_dir: str | None = None, text_strategy: str = "mode", impute_label: bool = True):
     """Build the modelling table; returns ``(table, fills)``.
 
     ``fills`` maps each column to the literal that replaced its nulls. With a
     ``work_dir`` the pre-imputation rows and the result are written there.
+    ``impute_label=False`` drops rows whose label is missing instead of
+    filling it with the mean, so no label is invented.
     """
-    prefill = prefill_table(flights)
+
+    def rows():
+        base = prefill_table(flights)
+        return base if impute_label else base.where(F.col(LABEL).isNotNull())
+
+    prefill = rows()
     if work_dir is not None:
-        prefill = stage(flights.sparkSession, os.path.join(work_dir, "prefill"), lambda: prefill_table(flights))
+        prefill = stage(flights.sparkSession, os.path.join(work_dir, "prefill"), rows)
     fills = imputation.collect_fills(fill_values(prefill, text_strategy), NUMERIC_COLUMNS)
     table = imputation.apply_fills(prefill, fills).select(*MODELLING_COLUMNS)
     if work_dir is not None:

@@ -149,3 +149,10 @@ def test_f_regression_from_sums_matches_direct_correlation(spark):
     assert math.isclose(rows[0]["r"], r, rel_tol=1e-9)
     assert math.isclose(rows[0]["f"], r * r / (1 - r * r) * 48, rel_tol=1e-9)
     assert rows[1]["r"] is None and rows[1]["p_value"] is None
+
+
+def test_encoder_can_skip_normalisation(spark):
+    df = spark.createDataFrame([(-2.0, 6.0, "x"), (1.0, 1.0, "y")], "a double, b double, k string")
+    layout = encoding.fit_layout(encoding.category_index(df, ["k"]), ["a", "b"], ["k"])
+    rows = encoding.encoder_model(layout, "v", normalize=False).transform(df).collect()
+    assert sorted(r["v"].toArray().tolist() for r in rows) == [[-2.0, 6.0, 1.0], [1.0, 1.0, 0.0]]

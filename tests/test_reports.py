@@ -60,3 +60,12 @@ def test_selected_names_follow_layout_and_scores(spark):
         assert r["p_value"] is not None and r["p_value"] < 0.05
     for mode in ("fpr", "fdr", "fwe"):
         assert sum(1 for r in rows if r["mode"] == mode) == summary[mode]
+
+
+def test_label_can_be_left_unimputed(spark):
+    flights = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flights.parquet"))
+    full, fills = mt.prepare(flights)
+    kept, _ = mt.prepare(flights, impute_label=False)
+    missing = mt.prefill_table(flights).where(F.col("ArrDelay").isNull()).count()
+    assert kept.count() == full.count() - missing
+    assert kept.where(F.col("ArrDelay").isNull()).count() == 0

@@ -15,12 +15,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import selection
+from tarmac.operators import imputation, profiling, selection
 from tarmac.plans import features as fs
 from tarmac.plans import departures as dep
 from tarmac.plans import ingest, pipeline
 from tarmac.plans import modelling_table as mt
-from tarmac.workspace import checkpoint_root, materialize, new_work_dir, stage
+from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS
+from tarmac.workspace import checkpoint_root, completed_attempt, materialize, new_work_dir, stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,25 @@ def modelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.modelling_table(flights(spark, data_dir), work)
 
 
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated 17-column rows, written once per input version (lazy without a checkpoint folder)."""
+    try:
+        work = shared_work_dir(spark, "flight-models", data_dir)
+    except RuntimeError:
+        return mt.clean_flights(flights(spark, data_dir))
+    return pipeline.clean_table(flights(spark, data_dir), work)
+
+
+def prefill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling rows just before nulls are filled, from the stored stage when there is one."""
+    try:
+        work = shared_work_dir(spark, "flight-models", data_dir)
+    except RuntimeError:
+        return mt.prefill_table(flights(spark, data_dir))
+    pipeline.modelling_table(flights(spark, data_dir), work)
+    return spark.read.parquet(completed_attempt(spark, os.path.join(work, "prefill")))
+
+
 # ---------------------------------------------------------------- cleaning and profiling
 
 
@@ -68,7 +88,7 @@ def delay_by_weekday_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each cleaning stage."""
-    return mt.cleaning_funnel(flights(spark, data_dir))
+    return mt.cleaning_funnel(flights(spark, data_dir), clean(spark, data_dir))
 
 
 def duplicate_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,17 +108,17 @@ def clock_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the five numeric columns before imputation."""
-    return mt.describe_numeric_columns(flights(spark, data_dir))
+    return mt.describe_clean(clean(spark, data_dir))
 
 
 def corr_with_arrdelay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each candidate predictor with the arrival delay."""
-    return mt.corr_with_arrdelay(flights(spark, data_dir))
+    return mt.corr_with_label_clean(clean(spark, data_dir))
 
 
 def corr_predictor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between the candidate predictors."""
-    return mt.corr_predictor_pairs(flights(spark, data_dir))
+    return mt.corr_pairs_clean(clean(spark, data_dir))
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +128,17 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per category of each text column before imputation."""
-    return mt.category_value_counts(flights(spark, data_dir))
+    return profiling.value_counts(prefill(spark, data_dir), CATEGORICAL_COLUMNS)
 
 
 def imputation_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill value and null count of each modelling column."""
-    return mt.imputation_fill_values(flights(spark, data_dir))
+    return mt.fill_values(prefill(spark, data_dir), "mode")
 
 
 def categorical_fill_values_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest-value text fills, as the original job computed them."""
-    return mt.categorical_fill_values_max(flights(spark, data_dir))
+    return imputation.text_fills(prefill(spark, data_dir), CATEGORICAL_COLUMNS, "max")
 
 
 def preview_modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,12 @@ def clean_flights(flights: DataFrame) -> DataFrame:
     return cleaning.dedup_rows(filter_valid(flights))
 
 
-def cleaning_funnel(flights: DataFrame) -> DataFrame:
-    """Rows left after each cleaning stage: raw, not_cancelled, positive_elapsed, deduplicated."""
+def cleaning_funnel(flights: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+    """Rows left after each cleaning stage: raw, not_cancelled, positive_elapsed, deduplicated.
+
+    ``clean`` may pass the already deduplicated rows (for instance a stored
+    stage) so the last count reads them instead of deduplicating again.
+    """
     not_cancelled = F.col("Cancelled") == 0
     positive = not_cancelled & (F.col("CRSElapsedTime") > 0)
     counts = flights.agg(
@@ -81,7 +85,7 @@ def cleaning_funnel(flights: DataFrame) -> DataFrame:
             )
         ).alias("s")
     ).select("s.*")
-    dedup = clean_flights(flights).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    dedup = (clean if clean is not None else clean_flights(flights)).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     return first.unionByName(dedup.select(F.lit("deduplicated").alias("stage"), "rows"))
 
 
@@ -117,17 +121,24 @@ def fill_values(prefill: DataFrame, text_strategy: str = "mode") -> DataFrame:
     return numeric.unionByName(text.select("column", "fill_value", "n_filled"))
 
 
-def prepare(flights: DataFrame, work_dir: str | None = None, text_strategy: str = "mode", impute_label: bool = True):
+def prepare(
+    flights: DataFrame,
+    work_dir: str | None = None,
+    text_strategy: str = "mode",
+    impute_label: bool = True,
+    clean: DataFrame | None = None,
+):
     """Build the modelling table; returns ``(table, fills)``.
 
     ``fills`` maps each column to the literal that replaced its nulls. With a
     ``work_dir`` the pre-imputation rows and the result are written there.
     ``impute_label=False`` drops rows whose label is missing instead of
-    filling it with the mean, so no label is invented.
+    filling it with the mean, so no label is invented. ``clean`` may pass
+    the already deduplicated 17-column rows to skip recomputing them.
     """
 
     def rows():
-        base = prefill_table(flights)
+        base = derive_features(clean) if clean is not None else prefill_table(flights)
         return base if impute_label else base.where(F.col(LABEL).isNotNull())
 
     prefill = rows()
@@ -195,24 +206,37 @@ def clock_validity_report(flights: DataFrame) -> DataFrame:
     return flights.agg(F.array(*structs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
 
 
+def describe_clean(clean: DataFrame) -> DataFrame:
+    """count, mean, stddev, min, max of the five numeric columns of clean rows."""
+    return profiling.describe_numeric(clean, PROFILED_NUMERIC)
+
+
+def corr_with_label_clean(clean: DataFrame) -> DataFrame:
+    """Pearson r of each candidate predictor with ArrDelay over clean rows."""
+    pairs = [(c, LABEL) for c in CORR_CANDIDATES]
+    return profiling.correlations(clean, pairs).select(F.col("column_a").alias("column"), "r_zero", "r_drop")
+
+
+def corr_pairs_clean(clean: DataFrame) -> DataFrame:
+    """Pearson r for the six pairs of candidate predictors over clean rows."""
+    names = sorted(CORR_CANDIDATES)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    return profiling.correlations(clean, pairs)
+
+
 def describe_numeric_columns(flights: DataFrame) -> DataFrame:
     """count, mean, stddev, min, max of the five numeric columns of the clean rows."""
-    return profiling.describe_numeric(clean_flights(flights), PROFILED_NUMERIC)
+    return describe_clean(clean_flights(flights))
 
 
 def corr_with_arrdelay(flights: DataFrame) -> DataFrame:
     """Pearson r of each candidate predictor with ArrDelay, nulls as zero and dropped."""
-    pairs = [(c, LABEL) for c in CORR_CANDIDATES]
-    return profiling.correlations(clean_flights(flights), pairs).select(
-        F.col("column_a").alias("column"), "r_zero", "r_drop"
-    )
+    return corr_with_label_clean(clean_flights(flights))
 
 
 def corr_predictor_pairs(flights: DataFrame) -> DataFrame:
     """Pearson r for the six pairs of candidate predictors."""
-    names = sorted(CORR_CANDIDATES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    return profiling.correlations(clean_flights(flights), pairs)
+    return corr_pairs_clean(clean_flights(flights))
 
 
 def missing_value_counts(flights: DataFrame) -> DataFrame:

@@ -35,13 +35,22 @@ def _cached_table(spark: SparkSession, path: str, build) -> DataFrame:
     return stage(spark, path, build)
 
 
+def clean_table(flights: DataFrame, work_dir: str) -> DataFrame:
+    """The deduplicated 17-column rows under ``work_dir/clean``, built once.
+
+    Every later stage (profiles, derivation, imputation) reads this table, so
+    the job shuffles for duplicate removal exactly once.
+    """
+    return stage(flights.sparkSession, os.path.join(work_dir, "clean"), lambda: mt.clean_flights(flights))
+
+
 def modelling_table(flights: DataFrame, work_dir: str) -> DataFrame:
     """The modelling table under ``work_dir/modelling``, built once."""
     spark = flights.sparkSession
     done = completed_attempt(spark, os.path.join(work_dir, "modelling"))
     if done is not None:
         return spark.read.parquet(done)
-    return mt.prepare_modelling_table(flights, work_dir)
+    return mt.prepare(flights, work_dir, clean=clean_table(flights, work_dir))[0]
 
 
 def history_fills(flights: DataFrame, work_dir: str) -> dict:
@@ -112,10 +121,11 @@ def model_inputs(flights: DataFrame, work_dir: str) -> ModelInputs:
 def pre_model_reports(flights: DataFrame, table: DataFrame, work_dir: str) -> dict[str, DataFrame]:
     """Describe, correlations and outlier counts, written before training."""
     spark = flights.sparkSession
+    clean = clean_table(flights, work_dir)
     builders = {
-        "describe": lambda: mt.describe_numeric_columns(flights),
-        "corr_with_label": lambda: mt.corr_with_arrdelay(flights),
-        "corr_pairs": lambda: mt.corr_predictor_pairs(flights),
+        "describe": lambda: mt.describe_clean(clean),
+        "corr_with_label": lambda: mt.corr_with_label_clean(clean),
+        "corr_pairs": lambda: mt.corr_pairs_clean(clean),
         "outlier_counts": lambda: mt.outlier_counts(table),
     }
     return {

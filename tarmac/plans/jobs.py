@@ -402,7 +402,8 @@ def encode_departures(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_model(spark: SparkSession, data_dir: str):
     """The arrival-delay model fitted on the flight history, stored for reuse."""
     path = os.path.join(_model_work(spark, data_dir), "departure-model")
-    return dep.load_or_fit_delay_model(modelling(spark, data_dir), feature_space(spark, data_dir), path)
+    inputs = model_inputs(spark, data_dir)
+    return dep.load_or_fit_delay_model(inputs.modelling, inputs.space, path, encoded=inputs.encoded)
 
 
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 Each job takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (``flights.parquet``, ``flight_files.parquet``,
-``departures.parquet``) and returns the result as a DataFrame. Jobs that must
-persist intermediate or final tables write them under the session's
-checkpoint folder (``spark.checkpoint.dir``); when none is configured they
-run without materialising.
+``departures.parquet``) and returns the result as a DataFrame.
+
+Tables written along the way (clean rows, modelling table, fitted feature
+space, encoded split, model runs, typed and quarantined lines, scores) go
+under the session's checkpoint folder (``spark.checkpoint.dir``), in a
+folder keyed by the input files and the library build, so reports over the
+same input share them and restarted jobs resume. Profiling reports fall back
+to lazy computation when no checkpoint folder is set; model jobs need one.
 """
 
 from __future__ import annotations

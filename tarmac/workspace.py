@@ -112,11 +112,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed parquet table (with its success marker) is at ``path``."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def completed_children(spark: SparkSession, root: str) -> list[str]:
     """The completed attempt of every sub-folder of ``root`` that has one."""
     fs, base = _fs(spark, root)

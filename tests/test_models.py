@@ -162,3 +162,22 @@ def test_small_subsets_keep_ten_rows(spark):
         for algorithm, selection in RUNS:
             r = rows[f"{ALGORITHM_NAMES[algorithm]} - {SELECTION_NAMES[selection]} Selection"]
             assert (r["RMSE"] is None) == (not got.space.selections[selection])
+
+
+def test_departure_scores_are_repeatable(spark, inputs):
+    from tarmac.plans import departures as dep
+
+    got, _ = inputs
+    fills = pipeline.history_fills(
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), "flights.parquet")), inputs[1]
+    )
+    prepared = dep.prepare_departure_features(
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), "departures.parquet")), fills
+    )
+    first = dep.score(prepared, dep.fit_delay_model(got.modelling, got.space, encoded=got.encoded))
+    second = dep.score(prepared, dep.fit_delay_model(got.modelling, got.space))
+    a = {r["dep_id"]: r["predicted_arr_delay"] for r in first.collect()}
+    b = {r["dep_id"]: r["predicted_arr_delay"] for r in second.collect()}
+    assert a.keys() == b.keys() and len(a) == prepared.count()
+    assert all(math.isfinite(v) for v in a.values())
+    assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-9) for k in a)

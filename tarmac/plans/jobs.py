@@ -256,17 +256,31 @@ def _code_fingerprint() -> str:
     return digest.hexdigest()[:12]
 
 
-def _input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Path, size and modification time of every file of the data folder's tables."""
+# Tables whose files key each shared work folder.
+_INPUTS = {
+    "flight-models": ("flights",),
+    "train-only": ("flights",),
+    "flight-leaderboard": ("flight_files",),
+    "parity-leaderboard": ("flight_files",),
+}
+
+
+def _input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
+    """Path, size and modification time of every file of the given tables."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256(os.path.abspath(data_dir).encode())
-    files = fs.listFiles(root, True)
     entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for table in tables:
+        root = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{table}.parquet"))
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            entries.append(f"{table}|missing")
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     for e in sorted(entries):
         digest.update(e.encode())
     return digest.hexdigest()[:12]
@@ -277,8 +291,9 @@ def shared_work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
     Jobs over the same unchanged input share (and resume) their materialised
     tables there; a changed input file or library build gets a new folder.
+    Only the files of the tables the job reads are listed.
     """
-    key = _input_fingerprint(spark, data_dir)
+    key = _input_fingerprint(spark, data_dir, _INPUTS[name])
     return os.path.join(checkpoint_root(spark), f"{name}-{key}-{_code_fingerprint()}")
 
 

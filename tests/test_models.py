@@ -181,3 +181,23 @@ def test_departure_scores_are_repeatable(spark, inputs):
     assert a.keys() == b.keys() and len(a) == prepared.count()
     assert all(math.isfinite(v) for v in a.values())
     assert all(math.isclose(a[k], b[k], rel_tol=1e-9, abs_tol=1e-9) for k in a)
+
+
+def test_whole_job_resumes_without_refitting(spark, monkeypatch):
+    from tarmac.plans import ingest
+    from tarmac.plans.models import ModelRuns as Runs
+
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flight_files.parquet"))
+    typed = ingest.ingest_flight_files(lines).drop("file_name", "line_no")
+    work = tempfile.mkdtemp(prefix="tarmac-job-")
+    first = sorted(tuple(r) for r in pipeline.flight_delay_leaderboard(typed, work).collect())
+    assert len(first) == 10
+    for name in ("describe", "corr_with_label", "corr_pairs", "outlier_counts"):
+        assert os.path.isdir(os.path.join(work, "reports", name))
+
+    def refuse(*_):
+        raise AssertionError("a finished run was fitted again")
+
+    monkeypatch.setattr(Runs, "_fit", refuse)
+    again = sorted(tuple(r) for r in pipeline.flight_delay_leaderboard(typed, work).collect())
+    assert again == first

@@ -35,9 +35,7 @@ def checkpoint_root(spark: SparkSession, default: str | None = None) -> str:
             )
         spark.sparkContext.setCheckpointDir(default)
         root = default
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import read_table
+from tarmac.llm.tables import read_table, stored
 from tarmac.llm.words import keyed_texts, slices, split_words
 
 #: Words of half a passage; a passage is two of these, so that any run of this many words lies in one.
@@ -286,5 +286,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaked = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
+    leaked = stored(find_benchmark_items(docs, benchmark).select("doc_id").distinct(), "leaks")
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import read_table
-from tarmac.llm.words import SLICE_BYTES, Words, keyed_texts, mix, ngrams, slices, split_words
+from tarmac.llm.words import Words, keyed_texts, mix, ngrams, slices, split_words
 
 SYMBOLS = b"#*$%&|<>"
 FEATURES = 11
@@ -230,6 +230,17 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = 1000) ->
     return fit_field([np.frombuffer(r.lines, np.float32).reshape(-1, FEATURES).astype(float) for r in rows], [r.quality for r in rows])
 
 
+def _judge(data: np.ndarray, offsets: np.ndarray, field: LineField, content_share: float = 0.5, fewest_words: int = 50) -> list[np.ndarray]:
+    """The columns of :func:`judge_documents` after the id."""
+    x = _describe(data, offsets)
+    label = field.decode(x.features, x.first)
+    good = np.concatenate(([0], np.cumsum(x.words * label)))
+    good = good[x.first[1:]] - good[x.first[:-1]]
+    failed = (x.n_words < fewest_words) | (100 * x.n_repeat_words > 50 * x.n_words)
+    kept = ~failed & (good >= content_share * x.n_words)
+    return [x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words, failed, good, kept]
+
+
 def judge_documents(
     docs: DataFrame,
     field: LineField,
@@ -255,16 +266,10 @@ def judge_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in slices(batch.column(1), SLICE_BYTES):
-                x = _describe(data, offsets)
-                label = field.decode(x.features, x.first)
-                good = np.concatenate(([0], np.cumsum(x.words * label)))
-                good = good[x.first[1:]] - good[x.first[:-1]]
-                failed = (x.n_words < fewest_words) | (100 * x.n_repeat_words > 50 * x.n_words)
-                kept = ~failed & (good >= content_share * x.n_words)
-                numbers = [x.n_words, x.word_chars, x.n_symbols, x.n_dup_lines, x.n_repeat_words]
+            for begin, end, data, offsets in slices(batch.column(1)):
+                columns = _judge(data, offsets, field, content_share, fewest_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, end - begin), *map(pa.array, numbers), pa.array(failed), pa.array(good), pa.array(kept)],
+                    [batch.column(0).slice(begin, end - begin), *map(pa.array, columns)],
                     names=[c.split()[0] for c in schema.split(", ")],
                 )
 
@@ -277,7 +282,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(docs, train_line_field(docs, read_table(spark, data_dir, "labels")))
 
 
-def keep_good_documents(docs: DataFrame, field: LineField) -> DataFrame:
-    """The documents that pass, with all their columns; one with a null id is judged by no one and goes."""
-    good = judge_documents(docs, field).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+def keep_good_documents(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` would keep, with all their columns, in one pass without a shuffle."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(place).cast(pa.string()).cast(pa.binary()).fill_null(b"")
+            kept = [_judge(data, offsets, field)[-1] for _, _, data, offsets in slices(texts)]
+            if kept:
+                yield batch.filter(pa.array(np.concatenate(kept)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -33,7 +33,7 @@ DAY_PARTS = (
 NIGHT = "Night"
 DAY_PART_NAMES = tuple(name for name, _, _ in DAY_PARTS) + (NIGHT,)
 
-_CLOCK_PATTERN = r"^[0-9]{1,4}$"
+_CLOCK_PATTERN = r"\A[0-9]{1,4}\z"
 
 
 def weekday_name(day_of_week) -> Column:

@@ -18,13 +18,40 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def random_split_column(seed: int = 10, train_share: float = 0.7) -> Column:
-    """``'train'`` with probability ``train_share``, else ``'test'``, per row."""
-    return F.when(F.rand(seed) < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))
+FOLDS = 3
+
+
+def with_split(df: DataFrame, seed: int = 10, train_share: float = 0.7) -> DataFrame:
+    """Add ``draw``, ``split`` (``train`` or ``test``) and ``fold`` to every row, the same on any cluster.
+
+    The side is drawn from a hash of the seed, the row's values and its number
+    among equal rows, so neither partitioning nor order matters and equal rows
+    are drawn one by one. Equal rows are counted before the shuffle.
+    """
+    each = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    drawn = each.withColumn("draw", F.xxhash64(F.lit(seed), text, "__copy")).drop("__n", "__copy")
+    share = F.shiftrightunsigned("draw", 11) * F.lit(2.0**-53)
+    return drawn.withColumn("split", F.when(share < train_share, "train").otherwise("test")).withColumn(
+        "fold", F.pmod(F.xxhash64("draw"), F.lit(FOLDS)).cast("int")
+    )
+
+
+def arranged(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions and an order that only their ``draw`` decides, so that tree samples repeat on any cluster."""
+    return rows.repartition(max(8, rows.count() // 500_000), "draw").sortWithinPartitions("draw")
+
+
+def without_empty_folds(train: DataFrame) -> DataFrame:
+    """``train``, its ``fold`` dealt anew in turn if one has no row, which only happens to a few dozen rows at most."""
+    if train.select("fold").distinct().count() == FOLDS:
+        return train
+    numbered = train.withColumn("fold", F.monotonically_increasing_id())
+    return numbered.withColumn("fold", ((F.row_number().over(Window.orderBy("fold")) - 1) % FOLDS).cast("int"))
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
@@ -79,11 +106,12 @@ def estimator_and_grid(algorithm: str, features: str, label: str, seed: int | No
 
 
 def cross_validate(
-    train: DataFrame, estimator, grid, label: str, folds: int = 3, parallelism: int = 3, seed: int | None = 7
+    train: DataFrame, estimator, grid, label: str, folds: int = FOLDS, parallelism: int = 3, seed: int | None = 7, fold_col: str = ""
 ):
     """k-fold cross-validation by RMSE; the best point is refitted on all of ``train``.
 
-    ``seed=None`` keeps the library's default fold seed.
+    ``fold_col`` names a column with each row's fold; without it folds are
+    drawn at random, with ``seed=None`` from the library's default seed.
     """
     seeded = {} if seed is None else {"seed": seed}
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=estimator.getPredictionCol(), metricName="rmse")
@@ -93,6 +121,7 @@ def cross_validate(
         evaluator=evaluator,
         numFolds=folds,
         parallelism=parallelism,
+        foldCol=fold_col,
         **seeded,
     )
     return cv.fit(train)

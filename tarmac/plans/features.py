@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import encoding, selection
-from tarmac.operators.partitioning import spread
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_FEATURES
 from tarmac.plans.modelling_table import MODELLING_TABLE_SQL
 
@@ -82,7 +81,7 @@ def position_stats(table: DataFrame, layout: encoding.FittedLayout, layout_df: D
                 )
             )
     # The norm gets its own projection so each row computes it once.
-    normed = spread(table).withColumn("__l1", encoding.l1_norm(layout)).where(l1 > 0)
+    normed = table.withColumn("__l1", encoding.l1_norm(layout)).where(l1 > 0)
     exploded = (
         normed.select(F.explode(F.array(*entries)).alias("e"), y.alias("y"))
         .where(F.col("e").isNotNull())

@@ -7,7 +7,7 @@ Each job takes ``(spark, data_dir)``, reads the tables it needs from
 Tables written along the way (clean rows, modelling table, fitted feature
 space, encoded split, model runs, typed and quarantined lines, scores) go
 under the session's checkpoint folder (``spark.checkpoint.dir``), in a
-folder keyed by the input files and the library build, so reports over the
+folder keyed by the input files, so reports over the
 same input share them and restarted jobs resume. Profiling reports fall back
 to lazy computation when no checkpoint folder is set; model jobs need one.
 """
@@ -241,20 +241,12 @@ def flight_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features and models
 # The model reports share one stored set of fitted inputs and finished runs
-# per data folder (and library build), so asking for a second report resumes
+# per data folder, so asking for a second report resumes
 # from the first instead of refitting.
 
 
-def _code_fingerprint() -> str:
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(folder, f), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
-
+# Part of every shared folder's name; raise it when stored tables change their meaning.
+STORE_VERSION = 2
 
 # Tables whose files key each shared work folder.
 _INPUTS = {
@@ -269,7 +261,7 @@ def _input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
     """Path, size and modification time of every file of the given tables."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256(os.path.abspath(data_dir).encode())
+    digest = hashlib.sha256(data_dir.rstrip("/").encode())
     entries = []
     for table in tables:
         root = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{table}.parquet"))
@@ -287,14 +279,14 @@ def _input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
 
 
 def shared_work_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A work folder under the checkpoint root, stable for one input version and library build.
+    """A work folder under the checkpoint root, stable for one input version.
 
     Jobs over the same unchanged input share (and resume) their materialised
-    tables there; a changed input file or library build gets a new folder.
+    tables there; a changed input file gets a new folder.
     Only the files of the tables the job reads are listed.
     """
     key = _input_fingerprint(spark, data_dir, _INPUTS[name])
-    return os.path.join(checkpoint_root(spark), f"{name}-{key}-{_code_fingerprint()}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{key}-v{STORE_VERSION}")
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> pipeline.ModelInputs:

@@ -14,16 +14,16 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import modeling
-from tarmac.operators.partitioning import spread
 from tarmac.plans.features import FeatureSpace
 from tarmac.plans.flight_schema import LABEL
-from tarmac.workspace import completed_attempt, materialize, stage_exists, write_attempt
+from tarmac.workspace import completed_attempt, materialize, stage, stage_exists, write_attempt
 
 SPLIT_SEED = 10
 CV_SEED = 7
@@ -71,11 +71,8 @@ def algorithm_label(algorithm: str, selection: str) -> str:
 
 
 def split_table(table: DataFrame, path: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
-    """``table`` plus a ``split`` column, drawn once; written to ``path`` when given.
-
-    Writing fixes the draw: every consumer of the split reads the same sides.
-    """
-    drawn = table.withColumn("split", modeling.random_split_column(seed))
+    """``table`` plus its split side and fold; written to ``path`` when given."""
+    drawn = modeling.with_split(table, seed)
     return drawn if path is None else materialize(drawn, path)
 
 
@@ -116,22 +113,21 @@ class ModelRuns:
         return None if self.store is None else os.path.join(self.store, f"{algorithm}_{selection}")
 
     def data(self, selection: str) -> tuple[DataFrame, DataFrame]:
+        """Training and test rows of a selection; the sliced vectors are stored once for all its runs."""
         sliced = modeling.slice_features(self.encoded, self.space.selections[selection], "normFeatures", "features")
         if self.per_selection_split:
             train, test = sliced.select(self.label, "features").randomSplit([0.7, 0.3], SPLIT_SEED)
             return train, test
-        sliced = sliced.select(self.label, "features", "split")
+        sliced = sliced.select(self.label, "features", "split", "fold", "draw")
+        if self.store is not None:
+            with self._locks[selection]:
+                sliced = stage(self.spark, os.path.join(self.store, f"selected_{selection}"), lambda rows=sliced: rows)
         train = sliced.where(F.col("split") == "train").drop("split")
         test = sliced.where(F.col("split") == "test").drop("split")
         return train, test
 
     def _fit(self, algorithm: str, selection: str):
         n_features = len(self.space.selections[selection])
-        if algorithm == "glr" and n_features > GLR_MAX_FEATURES:
-            raise GlrTooWide(
-                f"the {selection} selection keeps {n_features} features; the Gaussian GLM accepts at most "
-                f"{GLR_MAX_FEATURES}"
-            )
         summary = {
             "algorithm": algorithm,
             "selection": selection,
@@ -147,13 +143,16 @@ class ModelRuns:
             "trees": None,
             "max_depth": None,
         }
-        if n_features == 0:
-            return summary, None
-        train, test = self.data(selection)
-        train = spread(train).cache()
         est, grid = modeling.estimator_and_grid(
             algorithm, "features", self.label, TREE_SEED if self.seeded else None, MAX_ITER
         )
+        if n_features == 0 or algorithm == "glr" and n_features > GLR_MAX_FEATURES:
+            summary["grid"] = json.dumps(self._grid_rows(grid, [None] * len(grid)))
+            return summary, None
+        train, test = self.data(selection)
+        if not self.per_selection_split:
+            train = modeling.without_empty_folds(modeling.arranged(train))
+        train = train.cache()
         cv_model = modeling.cross_validate(
             train,
             est,
@@ -161,14 +160,10 @@ class ModelRuns:
             self.label,
             parallelism=max(1, min(len(grid), CV_PARALLELISM)),
             seed=CV_SEED if self.seeded else None,
+            fold_col="" if self.per_selection_split else "fold",
         )
         best = cv_model.bestModel
-        scores = []
-        for point, avg in zip(grid, cv_model.avgMetrics):
-            named = {p.name: v for p, v in point.items()}
-            scores.append(
-                {"reg_param": named.get("regParam"), "elastic_net_param": named.get("elasticNetParam"), "avg_rmse": avg}
-            )
+        scores = self._grid_rows(grid, cv_model.avgMetrics)
         params = self._params(algorithm, best)
         summary.update(grid=json.dumps(scores), params=json.dumps(params))
         if algorithm in ("lr", "glr"):
@@ -190,6 +185,15 @@ class ModelRuns:
         train.unpersist()
         return summary, predictions
 
+    @staticmethod
+    def _grid_rows(grid, scores) -> list[dict]:
+        """One record per grid point; a run that cannot be fitted has no score."""
+        named = [{p.name: v for p, v in point.items()} for point in grid]
+        return [
+            {"reg_param": n.get("regParam"), "elastic_net_param": n.get("elasticNetParam"), "avg_rmse": s}
+            for n, s in zip(named, scores)
+        ]
+
     @staticmethod
     def _params(algorithm: str, model) -> dict:
         if algorithm == "lr":
@@ -227,6 +231,7 @@ class ModelRuns:
         self._memory_summaries: dict = {}
         self._memory_predictions: dict = {}
         self._done: set = set()
+        self._locks = {selection: threading.Lock() for selection in SELECTION_NAMES}
 
     def ensure(self, runs=RUNS, concurrency: int = RUN_CONCURRENCY) -> None:
         """Finish every run in ``runs``; independent runs are submitted from a few threads.
@@ -310,6 +315,9 @@ class ModelRuns:
         return s.select("selection", "reg_param", "elastic_net_param", "rmse", "r2")
 
     def glm_regression_fwe(self) -> DataFrame:
+        width = len(self.space.selections["fwe"])
+        if width > GLR_MAX_FEATURES:
+            raise GlrTooWide(f"the fwe selection keeps {width} features; the Gaussian GLM accepts at most {GLR_MAX_FEATURES}")
         s = self.summaries([("glr", "fwe")])
         return s.select("selection", "reg_param", "rmse", "r2")
 

@@ -71,7 +71,7 @@ def feature_space(table: DataFrame, work_dir: str, alpha: float = fs.ALPHA) -> f
     memory, so later reports skip rebuilding the encoder.
     """
     spark = table.sparkSession
-    key = (id(spark), work_dir, alpha)
+    key = (spark.sparkContext.applicationId, work_dir, alpha)
     if key not in _SPACES:
         _SPACES[key] = _fit_feature_space(table, work_dir, alpha)
     return _SPACES[key]
@@ -94,10 +94,12 @@ def _fit_feature_space(table: DataFrame, work_dir: str, alpha: float) -> fs.Feat
 
 
 def encoded_split(table: DataFrame, space: fs.FeatureSpace, work_dir: str) -> DataFrame:
-    """Label, normalised vector and split side, drawn once and stored."""
-    spark = table.sparkSession
+    """Label, normalised vector, split side, fold and draw of every row, stored once."""
+    keep = [LABEL, "split", "fold", "draw"]
     return stage(
-        spark, os.path.join(work_dir, "encoded"), lambda: split_table(encoding.encode(table, space.encoder, [LABEL]))
+        table.sparkSession,
+        os.path.join(work_dir, "encoded"),
+        lambda: encoding.encode(split_table(table), space.encoder, keep),
     )
 
 
@@ -112,6 +114,8 @@ class ModelInputs:
 def model_inputs(flights: DataFrame, work_dir: str) -> ModelInputs:
     """Everything the ten runs need, fitted once and stored under ``work_dir``."""
     table = modelling_table(flights, work_dir)
+    if not stage_exists(flights.sparkSession, os.path.join(work_dir, "encoded")):
+        mt.assert_quality(table)
     space = feature_space(table, work_dir)
     encoded = encoded_split(table, space, work_dir)
     runs = ModelRuns(flights.sparkSession, encoded, space, os.path.join(work_dir, "runs"))
@@ -141,7 +145,6 @@ def flight_delay_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
         return stage(spark, out, None)
     table = modelling_table(flights, work_dir)
     pre_model_reports(flights, table, work_dir)
-    mt.assert_quality(table)
     inputs = model_inputs(flights, work_dir)
     return stage(spark, out, lambda: inputs.runs.leaderboard().coalesce(1))
 
@@ -162,14 +165,16 @@ def train_only_inputs(flights: DataFrame, work_dir: str) -> ModelInputs:
     """
     spark = flights.sparkSession
     drawn = _cached_table(spark, os.path.join(work_dir, "split"), lambda: split_table(mt.prefill_table(flights)))
-    train_raw = drawn.where(F.col("split") == "train").drop("split")
+    train_raw = drawn.where(F.col("split") == "train").drop("split", "fold", "draw")
     fills = imputation.collect_fills(mt.fill_values(train_raw), NUMERIC_COLUMNS)
     filled = imputation.apply_fills(drawn.where((F.col("split") == "train") | F.col(LABEL).isNotNull()), fills)
     table = _cached_table(spark, os.path.join(work_dir, "filled"), lambda: filled)
-    train = table.where(F.col("split") == "train").drop("split")
+    train = table.where(F.col("split") == "train").drop("split", "fold", "draw")
+    if not stage_exists(spark, os.path.join(work_dir, "encoded")):
+        mt.assert_quality(train)
     space = feature_space(train, work_dir)
     encoded = stage(
-        spark, os.path.join(work_dir, "encoded"), lambda: encoding.encode(table, space.encoder, [LABEL, "split"])
+        spark, os.path.join(work_dir, "encoded"), lambda: encoding.encode(table, space.encoder, [LABEL, "split", "fold", "draw"])
     )
     runs = ModelRuns(spark, encoded, space, os.path.join(work_dir, "runs"))
     return ModelInputs(train, space, encoded, runs)

@@ -29,6 +29,9 @@ from pyspark.sql.types import StructType
 from tarmac.plans import departures as dep
 from tarmac.workspace import completed_children, write_attempt
 
+#: Spark skips files older than the newest one by more than this; a late file must never be skipped.
+LATEST_FILE = "36500d"
+
 
 def read_departure_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
     """Departure files of ``landing`` as a stream, oldest file first."""
@@ -36,6 +39,7 @@ def read_departure_stream(spark: SparkSession, landing: str, schema: StructType,
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", LATEST_FILE)
         .parquet(landing)
     )
 

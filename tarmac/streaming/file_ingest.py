@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.ingest import read_flight_csv_files
+from tarmac.streaming.departures import LATEST_FILE
 from tarmac.workspace import completed_children, write_attempt
 
 
@@ -30,6 +31,7 @@ def new_files(spark: SparkSession, landing: str, files_per_batch: int = 16) -> D
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", LATEST_FILE)
         .load(landing)
         .select("path")
     )

@@ -201,3 +201,18 @@ def test_whole_job_resumes_without_refitting(spark, monkeypatch):
     monkeypatch.setattr(Runs, "_fit", refuse)
     again = sorted(tuple(r) for r in pipeline.flight_delay_leaderboard(typed, work).collect())
     assert again == first
+
+
+def test_a_run_that_cannot_be_fitted_leaves_the_others(inputs, monkeypatch, tmp_path):
+    from tarmac.plans import models
+
+    got, _ = inputs
+    monkeypatch.setattr(models, "GLR_MAX_FEATURES", 0)
+    monkeypatch.setattr(models, "RUNS", [("glr", "fwe"), ("dt", "fwe")])
+    runs = ModelRuns(got.runs.spark, got.encoded, got.space, str(tmp_path / "runs"))
+    wide = runs.summaries(models.RUNS).collect()
+    assert [r["rmse"] is None for r in wide] == [True, bool(not got.space.selections["fwe"])]
+    assert len(runs.spark.read.json(runs.spark.sparkContext.parallelize([wide[0]["grid"]])).collect()) == 2
+    if got.space.selections["fwe"]:
+        with pytest.raises(models.GlrTooWide):
+            runs.glm_regression_fwe()

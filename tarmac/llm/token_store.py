@@ -48,35 +48,49 @@ class TextEncoder:
     """
 
     _RUN = re.compile(r"\s \s|\s \Z")
+    _SPACE = re.compile(r"\s")
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 200_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         plan = json.loads(self.tokenizer.to_str())
         kind = plan.get("pre_tokenizer") or {}
         self.by_word = kind.get("type") == "ByteLevel" and not kind.get("add_prefix_space") and kind.get("use_regex", True) and not plan.get("normalizer")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
-        self.first: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
         self.later: dict[str, bytes] = {}
 
-    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
-        new = list(words.difference(known))
+    def _codes(self, texts: list[str]) -> list[bytes]:
+        return [np.array(c.ids, dtype="<u4").tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the new ones of words that follow a space: in one text, cut at the tokens that begin with a space."""
+        new = words.difference(self.later)
         if not new:
             return
-        if len(known) + len(new) > self.remembered:
-            known.clear()
-            new = list(words)
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([lead + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(code.ids, dtype="<u4").tobytes()
+        if len(self.later) + len(new) > self.remembered:
+            self.later.clear()
+            new = words
+        odd = [w for w in new if not w or self._SPACE.search(w)]
+        self.later.update(zip(odd, self._codes([" " + w for w in odd])))
+        plain = list(new.difference(odd))
+        if not plain:
+            return
+        codes = self._codes([" " + " ".join(plain)])[0]
+        cuts = 4 * np.flatnonzero(self.after_space[np.frombuffer(codes, dtype="<u4")])
+        ends = [*cuts[1:].tolist(), len(codes)]
+        self.later.update(zip(plain, [codes[i:j] for i, j in zip(cuts.tolist(), ends)], strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         if not self.by_word or self._RUN.search(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         head, *rest = text.split(" ")
-        self._learn(self.first, {head}, "")
-        self._learn(self.later, set(rest), " ")
-        return self.first[head] + b"".join(map(self.later.__getitem__, rest))
+        self._learn(set(rest))
+        return self._codes([head])[0] + b"".join(map(self.later.__getitem__, rest))
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = 0, sample: int = 1000, size: int = 64 << 10) -> bytes:

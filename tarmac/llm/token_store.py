@@ -48,7 +48,6 @@ class TextEncoder:
     """
 
     _RUN = re.compile(r"\s \s|\s \Z")
-    _SPACE = re.compile(r"\s")
 
     def __init__(self, path: str, remembered: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -74,7 +73,7 @@ class TextEncoder:
         if len(self.later) + len(new) > self.remembered:
             self.later.clear()
             new = words
-        odd = [w for w in new if not w or self._SPACE.search(w)]
+        odd = [w for w in new if not w or w != w.strip()]
         self.later.update(zip(odd, self._codes([" " + w for w in odd])))
         plain = list(new.difference(odd))
         if not plain:

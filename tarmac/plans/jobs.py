@@ -18,13 +18,15 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import imputation, profiling, selection
 from tarmac.plans import features as fs
 from tarmac.plans import departures as dep
-from tarmac.plans import ingest, pipeline
+from tarmac.plans import deliveries, ingest, monitoring, pipeline
 from tarmac.plans import modelling_table as mt
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS
+from tarmac.plans.models import split_table
 from tarmac.workspace import checkpoint_root, completed_attempt, materialize, new_work_dir, stage
 
 
@@ -239,6 +241,19 @@ def flight_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.flight_file_manifest(flight_files(spark, data_dir))
 
 
+def merge_flight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and delivered files as one table of distinct records, written under the work folder."""
+    work = shared_work_dir(spark, "merged-history", data_dir)
+    delivered = ingest.ingest_flight_files(flight_files(spark, data_dir))
+    return stage(spark, os.path.join(work, "merged"), lambda: deliveries.merge_flight_history(flights(spark, data_dir), delivered))
+
+
+def late_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and re-sent records with their earlier copies; counts per file are written beside them."""
+    delivered = ingest.ingest_flight_files(flight_files(spark, data_dir))
+    return deliveries.late_record_reconciliation(delivered, new_work_dir(spark, "late-records"))
+
+
 # ---------------------------------------------------------------- features and models
 # The model reports share one stored set of fitted inputs and finished runs
 # per data folder, so asking for a second report resumes
@@ -246,7 +261,7 @@ def flight_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Part of every shared folder's name; raise it when stored tables change their meaning.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 # Tables whose files key each shared work folder.
 _INPUTS = {
@@ -254,6 +269,7 @@ _INPUTS = {
     "train-only": ("flights",),
     "flight-leaderboard": ("flight_files",),
     "parity-leaderboard": ("flight_files",),
+    "merged-history": ("flights", "flight_files"),
 }
 
 
@@ -375,6 +391,13 @@ def heldout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inputs(spark, data_dir).runs.heldout_predictions()
 
 
+def residuals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of every run's held-out residuals per category."""
+    inputs = model_inputs(spark, data_dir)
+    rows = split_table(inputs.modelling).where("split = 'test'")
+    return monitoring.residuals_by_category(inputs.runs.predictions(), rows)
+
+
 def flight_delay_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files to the ten-run leaderboard, resumable under its work folder."""
     work = shared_work_dir(spark, "flight-leaderboard", data_dir)
@@ -448,3 +471,36 @@ def original_job_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named feature importances of the model that scores departures."""
     return dep.feature_importance(delay_model(spark, data_dir), feature_space(spark, data_dir))
+
+
+def departure_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the departure scores against the delays reported on landing."""
+    arrivals = read_table(spark, data_dir, "arrivals")
+    return monitoring.score_accuracy(score_departures(spark, data_dir), prepared_departures(spark, data_dir), arrivals)
+
+
+def departure_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the departures has moved from the flight history."""
+    return monitoring.input_drift(modelling(spark, data_dir), prepared_departures(spark, data_dir))
+
+
+def retrain_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the delay model on the history with all deliveries merged in, and compare it with the old one.
+
+    One row per training set. The refitted model stays under the shared work
+    folder of the merged history, ready for scoring.
+    """
+    merged = merge_flight_history(spark, data_dir).drop("first_file")
+    sets = {
+        "history": (flights(spark, data_dir), _model_work(spark, data_dir)),
+        "extended": (merged, shared_work_dir(spark, "merged-history", data_dir)),
+    }
+    reports = []
+    for name, (rows, work) in sets.items():
+        inputs = pipeline.model_inputs(rows, work)
+        model = dep.load_or_fit_delay_model(inputs.modelling, inputs.space, os.path.join(work, "departure-model"), encoded=inputs.encoded)
+        prepared = dep.prepare_departure_features(departures(spark, data_dir), pipeline.history_fills(rows, work))
+        accuracy = monitoring.score_accuracy(dep.score(prepared, model), prepared, read_table(spark, data_dir, "arrivals"))
+        trained = F.lit(inputs.modelling.count()).cast("long")
+        reports.append(accuracy.select(F.lit(name).alias("training_set"), trained.alias("train_rows"), "compared", "rmse", "r2"))
+    return reports[0].union(reports[1])

@@ -181,6 +181,7 @@ class ModelRuns:
             F.lit(selection).alias("selection"),
             F.col(self.label).cast("int").alias(self.label),
             F.col("prediction").cast("double").alias("prediction"),
+            *(c for c in test.columns if c == "draw"),
         )
         train.unpersist()
         return summary, predictions
@@ -266,6 +267,7 @@ class ModelRuns:
         return out
 
     def predictions(self, runs=RUNS) -> DataFrame:
+        """Label and prediction of every test row under each run, with the row's ``draw`` where the runs share one split."""
         self.ensure(runs)
         frames = []
         for algorithm, selection in runs:
@@ -276,7 +278,7 @@ class ModelRuns:
             elif (algorithm, selection) in self._memory_predictions:
                 frames.append(self._memory_predictions[(algorithm, selection)])
         if not frames:
-            return self.spark.createDataFrame([], f"algorithm string, selection string, {self.label} int, prediction double")
+            return self.spark.createDataFrame([], f"algorithm string, selection string, {self.label} int, prediction double, draw long")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -330,4 +332,4 @@ class ModelRuns:
         return s.select("selection", "rmse", "r2", "trees", "max_depth")
 
     def heldout_predictions(self) -> DataFrame:
-        return self.predictions()
+        return self.predictions().drop("draw")

@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ class TextEncoder:
 
     _RUN = re.compile(r"\s \s|\s \Z")
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(path)
         plan = json.loads(self.tokenizer.to_str())
@@ -92,6 +93,12 @@ class TextEncoder:
         return self._codes([head])[0] + b"".join(map(self.later.__getitem__, rest))
 
 
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per process, so that the tasks of a worker share the words they have seen."""
+    return TextEncoder(path)
+
+
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = 0, sample: int = 1000, size: int = 64 << 10) -> bytes:
     """A zstandard dictionary for id arrays, from at most ``sample`` documents chosen by a hash of their id.
 
@@ -101,7 +108,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = 0, samp
     texts = keyed_texts(docs).withColumn("by", F.xxhash64("doc_id")).orderBy("by", "doc_id").limit(sample).select("doc_id", "body")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         for batch in batches:
             ids = [_narrow(encoder.encode(b.as_py().decode(errors="replace")), end_id)[: 16 << 10] for b in batch.column(1)]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
@@ -148,7 +155,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         out.write(dictionary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path)
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         store, base = _open(folder)
         name, out, index, end = f"tokens-{uuid.uuid4().hex}.bin", None, [], 0

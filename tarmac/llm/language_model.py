@@ -1,12 +1,15 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Every word belongs to a class. A small gated recurrent unit predicts the class
-of the next word from all words before it in the document; within its class a
-word has its share of the corpus counts. Frequent words are known to every
-executor; all other words form one class and get their counts by a join, so the
-vocabulary has no limit. The recurrent part is trained in numpy with
-backpropagation through a fixed number of steps, while the state runs on from
-window to window to the end of each document, in training as in scoring.
+of the next word from all words before it in the document, and then the word
+within its class: the words of a class are the leaves of a binary tree, and the
+state decides at every node between its sides (a hierarchical softmax, which
+starts from the words' shares of the corpus counts). Frequent words are known to
+every executor; all other words form one class, have their shares of the counts in it
+and get these by a join, so the vocabulary has no limit. The recurrent part is
+trained in numpy with backpropagation through a fixed number of steps, while the
+state runs on from window to window to the end of each document, in training as
+in scoring.
 """
 
 from __future__ import annotations
@@ -119,20 +122,103 @@ def _classes(counts: np.ndarray, group: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
+@dataclass
+class WordTree:
+    """The nodes above each word in the tree of its class: ``first[w]:first[w + 1]`` are those of word ``w``.
+
+    ``side`` is 1 or -1 for the side of the word, ``odds`` the log odds of side 1
+    by the counts. The last word stands for all that have no tree.
+    """
+
+    first: np.ndarray
+    node: np.ndarray
+    side: np.ndarray
+    odds: np.ndarray
+
+    @classmethod
+    def build(cls, counts: np.ndarray, word_class: np.ndarray) -> WordTree:
+        """Halve the mass of every class again and again, frequent words first."""
+        order = np.lexsort((-counts, word_class))
+        mass = np.concatenate(([0.0], np.cumsum(counts[order], dtype=float)))
+        a = np.flatnonzero(np.diff(word_class[order], prepend=-1))
+        b, nodes = np.append(a[1:], len(order))[: len(a)], 0
+        words, above, sides, odds = [order[:0]], [order[:0]], [order[:0]], [mass[:0]]
+        while (many := b - a > 1).any():
+            a, b = a[many], b[many]
+            middle = np.clip(np.searchsorted(mass, (mass[a] + mass[b]) / 2), a + 1, b - 1)
+            size = b - a
+            own = np.repeat(np.arange(len(a)), size)
+            at = np.arange(len(own)) + np.repeat(a - np.cumsum(size) + size, size)
+            words.append(order[at])
+            above.append(nodes + own)
+            sides.append(np.where(at < middle[own], 1, -1))
+            odds.append(np.log((mass[middle] - mass[a]) / (mass[b] - mass[middle])))
+            nodes += len(a)
+            a, b = np.concatenate([a, middle]), np.concatenate([middle, b])
+        word = np.concatenate(words)
+        by_word = np.argsort(word, kind="stable")
+        first = np.searchsorted(word[by_word], np.arange(len(counts) + 2))
+        return cls(first, np.concatenate(above)[by_word].astype(np.int32), np.concatenate(sides)[by_word].astype(np.int8), np.concatenate(odds).astype(np.float32))
+
+    def paths(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Places in ``words`` of those with nodes above them; for all these nodes the word (by place), number and side; the first node of each word."""
+        n = self.first[words + 1] - self.first[words]
+        at = np.flatnonzero(n)
+        n = n[at]
+        head = np.cumsum(n) - n
+        step = np.arange(n.sum()) + np.repeat(self.first[words[at]] - head, n)
+        return at, np.repeat(np.arange(len(at)), n), self.node[step], self.side[step], head
+
+
+def _sum_rows(key: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and the sum of the rows of each."""
+    order = np.argsort(key, kind="stable")
+    head = np.flatnonzero(np.diff(key[order], prepend=-1))
+    return key[order[head]], np.add.reduceat(rows[order], head, axis=0) if len(head) else rows[:0]
+
+
 @dataclass
 class Recurrent:
-    """A gated recurrent unit over word inputs with a softmax over classes."""
+    """A gated recurrent unit over word inputs with a softmax over classes and trees of words below them.
+
+    ``inputs`` has a row for each class and the most frequent words; ``before``
+    adds what each word says by itself, brought to full width by ``lift``.
+    ``ask`` turns a state into the vector that the trees' ``nodes`` are compared with.
+    """
 
     inputs: np.ndarray
     turn: np.ndarray
     out: np.ndarray
     bias: np.ndarray
+    lift: np.ndarray
+    ask: np.ndarray
+    before: np.ndarray
+    nodes: np.ndarray
+    tree: WordTree
 
     @classmethod
-    def fresh(cls, inputs: int, hidden: int, classes: int, seed: int) -> Recurrent:
+    def fresh(cls, inputs: int, hidden: int, classes: int, seed: int, tree: WordTree | None = None, width: int = 16) -> Recurrent:
         r = np.random.default_rng(seed)
         some = lambda *shape: (r.normal(size=shape) / np.sqrt(hidden)).astype(np.float32)
-        return cls(some(inputs, 3 * hidden), some(hidden, 3 * hidden), some(hidden, classes), np.zeros(classes, np.float32))
+        none = lambda *shape: np.zeros(shape, np.float32)
+        tree = tree or WordTree.build(np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return cls(
+            some(inputs, 3 * hidden), some(hidden, 3 * hidden), some(hidden, classes), none(classes), some(width, 3 * hidden), some(hidden, width),
+            none(len(tree.first) - 1, width), none(len(tree.odds), width), tree,
+        )
+
+    def read(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What the unit takes in for words given by input code and number."""
+        return self.inputs[codes] + self.before[words] @ self.lift
+
+    def log_words(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Natural log probability of each word within its class; 0 for words without a tree."""
+        at, word, node, side, head = self.tree.paths(words)
+        out = np.zeros(len(words), np.float32)
+        if len(at):
+            score = self.tree.odds[node] + np.einsum("ij,ij->i", (states[at] @ self.ask)[word], self.nodes[node])
+            out[at] = -np.add.reduceat(np.logaddexp(0, -side * score), head)
+        return out
 
     def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what training needs: gates, candidate and its recurrent part."""
@@ -174,30 +260,49 @@ def _grid(first: np.ndarray, most: int, *columns: tuple[np.ndarray, int]) -> tup
     return place, goes_on.reshape(steps, n, 1), tables
 
 
-def train_recurrent(net: Recurrent, first: np.ndarray, inputs: np.ndarray, targets: np.ndarray, window: int = 24, lanes: int = 96, rate: float = 0.01, passes: int = 1) -> None:
-    """Fit by backpropagation through ``window`` steps; states run on across windows and restart with each text."""
-    _, goes_on, (x, y) = _grid(first, lanes, (inputs, 0), (targets, -1))
-    weights = [net.inputs, net.turn, net.out, net.bias]
+def train_recurrent(net: Recurrent, first: np.ndarray, inputs: np.ndarray, targets: np.ndarray, said: np.ndarray, heard: np.ndarray, window: int = 24, lanes: int = 96, rate: float = 0.01, passes: int = 1) -> None:
+    """Fit by backpropagation through ``window`` steps; states run on across windows and restart with each text.
+
+    ``said`` and ``heard`` are the word numbers of the targets and of the inputs.
+    """
+    none = len(net.before) - 1
+    _, goes_on, (x, y, said, heard) = _grid(first, lanes, (inputs, 0), (targets, -1), (said, none), (heard, none))
+    weights = [net.inputs, net.turn, net.out, net.bias, net.lift, net.ask]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+    squares = [np.ones(len(w), np.float32) for w in (net.before, net.nodes)]
     k, count, total = net.turn.shape[0], 0, passes * -(-len(x) // window)
     for _ in range(passes):
         state = np.zeros((x.shape[1], k), np.float32)
         for a in range(0, len(x), window):
             xs, ys, on = x[a : a + window], y[a : a + window], goes_on[a : a + window]
+            own = heard[a : a + window].ravel()
+            read = net.read(xs, heard[a : a + window])
             kept, states = [], []
             for t in range(len(xs)):
                 before = state * on[t]
-                state, *rest = net.step(net.inputs[xs[t]], before)
+                state, *rest = net.step(read[t], before)
                 kept.append((before, *rest))
                 states.append(state)
             states = np.stack(states)
             slope = np.exp(net.log_classes(states))
             live = ys >= 0
+            n = np.float32(max(1, live.sum()))
             np.subtract.at(slope.reshape(-1, slope.shape[-1]), (np.flatnonzero(live), ys[live]), 1)
-            slope *= live[:, :, None] / max(1, live.sum())
+            slope *= live[:, :, None] / n
             grads = [np.zeros_like(w) for w in weights]
             grads[2], grads[3] = np.einsum("tbh,tbc->hc", states, slope, optimize=True), slope.sum(axis=(0, 1))
             back, flow = slope @ net.out.T, np.zeros_like(state)
+            at, word, node, side, head = net.tree.paths(said[a : a + window].ravel())
+            rows = []
+            if len(at):
+                asked = states.reshape(-1, k)[at]
+                vectors, question = net.nodes[node], (asked @ net.ask)[word]
+                score = net.tree.odds[node] + np.einsum("ij,ij->i", question, vectors)
+                miss = (np.tanh(0.5 * score) * 0.5 + 0.5 - (side > 0)).astype(np.float32)[:, None]
+                pull = np.add.reduceat(miss * vectors, head, axis=0) / n
+                grads[5] = asked.T @ pull
+                back.reshape(-1, k)[at] += pull @ net.ask.T
+                rows.append((net.nodes, squares[1], *_sum_rows(node, miss * question)))
             into = np.empty((len(xs), x.shape[1], 3 * k), np.float32)
             for t in range(len(xs) - 1, -1, -1):
                 before, gates, new, past = kept[t]
@@ -211,7 +316,11 @@ def train_recurrent(net: Recurrent, first: np.ndarray, inputs: np.ndarray, targe
                 through[:, 2 * k :] *= r
                 grads[1] += before.T @ through
                 flow = (d * z + through @ net.turn.T) * on[t]
-            np.add.at(grads[0], xs.ravel(), into.reshape(-1, 3 * k))
+            into = into.reshape(-1, 3 * k)
+            code, sums = _sum_rows(xs.ravel(), into)
+            grads[0][code] = sums
+            grads[4] = net.before[own].T @ into
+            rows.append((net.before, squares[0], *_sum_rows(own, into @ net.lift.T * n)))
             count += 1
             size = np.sqrt(sum(float((g * g).sum()) for g in grads))
             for w, g, (m, v) in zip(weights, grads, moments):
@@ -219,6 +328,9 @@ def train_recurrent(net: Recurrent, first: np.ndarray, inputs: np.ndarray, targe
                 m += 0.1 * (g - m)
                 v += 0.005 * (g * g - v)
                 w -= rate * (1 - 0.9 * count / total) * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.995**count)) + 1e-7)
+            for w, square, key, g in rows:  # rows of single words: steps shrink with what each row has seen
+                square[key] += (g * g).mean(axis=1)
+                w[key] -= 5 * rate * g / np.sqrt(square[key])[:, None]
 
 
 @dataclass
@@ -240,6 +352,13 @@ class LanguageModel:
         rank = np.where(number >= 0, v.ranks[number], self.own_inputs) if len(v.ranks) else np.full(len(number), self.own_inputs)
         return kind, np.where(rank < self.own_inputs, rank, self.own_inputs + kind)
 
+    def laid_out(self, first: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Edges, input codes, target classes, and the word numbers of targets and inputs, of texts with their ends."""
+        end, none = self.vocabulary.classes - 2, len(self.vocabulary.hashes)
+        edges, targets, inputs = _with_ends(first, *self.codes(number), end, self.own_inputs + end)
+        number = np.where(number >= 0, number, none)
+        return edges, inputs, targets, *_with_ends(first, number, number, none, none)[1:]
+
 
 def _with_ends(first: np.ndarray, kind: np.ndarray, code: np.ndarray, end_class: int, end_code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Targets (words, then the end) and inputs (the end, then words) of every text."""
@@ -289,24 +408,26 @@ def train_language_model(
         v.word_class = _classes(v.counts, _clusters(texts, v.ranks, groups, seed), bins)
         v.classes = int(v.word_class.max()) + 3
     own = min(own_inputs, len(v.hashes))
-    model = LanguageModel(counts, v, Recurrent.fresh(own + v.classes, hidden, v.classes, seed), own, int(tokens), int(types))
+    model = LanguageModel(counts, v, Recurrent.fresh(own + v.classes, hidden, v.classes, seed, WordTree.build(v.counts, v.word_class)), own, int(tokens), int(types))
     if texts:
         first = np.cumsum([0, *map(len, texts)])
-        edges, targets, inputs = _with_ends(first, *model.codes(np.concatenate(texts)), v.classes - 2, own + v.classes - 2)
-        train_recurrent(model.net, edges, inputs, targets)
+        train_recurrent(model.net, *model.laid_out(first, np.concatenate(texts)))
     return model
 
 
-def _class_scores(net: Recurrent, edges: np.ndarray, inputs: np.ndarray, targets: np.ndarray, lanes: int = 384, window: int = 32) -> np.ndarray:
-    """Natural log probability of the class of every token, given all tokens before it in its text."""
-    place, goes_on, (x, y) = _grid(edges, lanes, (inputs, 0), (targets, 0))
+def _class_scores(net: Recurrent, edges: np.ndarray, inputs: np.ndarray, targets: np.ndarray, said: np.ndarray | None = None, heard: np.ndarray | None = None, lanes: int = 384, window: int = 32) -> np.ndarray:
+    """Natural log probability of every token, given all tokens before it in its text: of its class, and of the word in it if numbers are given."""
+    none = len(net.before) - 1
+    place, goes_on, (x, y, said, heard) = _grid(edges, lanes, (inputs, 0), (targets, 0), (none if said is None else said, none), (none if heard is None else heard, none))
     out, state = np.empty(y.shape, np.float32), np.zeros((x.shape[1], net.turn.shape[0]), np.float32)
     for a in range(0, len(x), window):
-        states = np.empty((len(x[a : a + window]), *state.shape), np.float32)
+        read = net.read(x[a : a + window], heard[a : a + window])
+        states = np.empty((len(read), *state.shape), np.float32)
         for t in range(len(states)):
-            state = net.step(net.inputs[x[a + t]], state * goes_on[a + t])[0]
+            state = net.step(read[t], state * goes_on[a + t])[0]
             states[t] = state
         out[a : a + window] = np.take_along_axis(net.log_classes(states), y[a : a + window, :, None], axis=2)[:, :, 0]
+        out[a : a + window] += net.log_words(states.reshape(-1, states.shape[2]), said[a : a + window].ravel()).reshape(states.shape[:2])
     return out.ravel()[place]
 
 
@@ -319,10 +440,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     texts consist of their end. Other columns are ignored.
     """
     v, net = model.vocabulary, model.net
-    rare, end = v.classes - 1, v.classes - 2
-    mass = np.bincount(v.word_class, weights=v.counts, minlength=v.classes) if len(v.counts) else np.zeros(v.classes)
     log_count = np.append(np.log10(v.counts + 1.0), 0.0)
-    log_share = np.append(np.log10(v.counts / mass[v.word_class]), 0.0) if len(v.counts) else np.zeros(1)
     rare_tokens = model.tokens - v.end_count - int(v.counts.sum())
     rare_types = model.types - len(v.counts) - (v.end_count > 0)
     schema = "row long, doc_id long, n_tokens long, n_known long, n_rare long, base double, score double, word binary, times long"
@@ -350,17 +468,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             if not found:
                 continue
             number, first = np.concatenate(found), np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
-            edges, targets, inputs = _with_ends(first, *model_codes(number), end, end_code)
+            edges, *tokens = light.laid_out(first, number)
             sums = lambda values, cut: np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))[cut])
             n_known, n = sums(number >= 0, first).astype(np.int64), np.diff(first)
-            score = sums(_class_scores(net, edges, inputs, targets), edges) / np.log(10) + sums(log_share[number], first)
+            score = sums(_class_scores(net, edges, *tokens), edges) / np.log(10)
             base = sums(log_count[number], first) + np.log10(v.end_count + 1)
             columns = [rows, None, n + 1, n_known + (v.end_count > 0), n - n_known, base, score]
             arrays = [batch.column(0) if c is None else pa.array(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(n), pa.binary()), pa.nulls(len(n), pa.int64())], names=names)
 
     light = LanguageModel(None, v, net, model.own_inputs, model.tokens, model.types)
-    model_codes, end_code = light.codes, model.own_inputs + end
     texts = keyed_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     parts = stored(texts.mapInArrow(run, schema), "text-scores")
     log_n = F.log10(F.coalesce("n", F.lit(0)) + 1.0)

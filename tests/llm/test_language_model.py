@@ -47,6 +47,16 @@ def test_states_do_not_depend_on_lanes():
             assert got[i] == pytest.approx(net.log_classes(state)[0, y[i]], abs=1e-4)
 
 
+def test_words_of_one_class_depend_on_what_came_before(spark):
+    r = np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, " ".join(r.choice(["a b", "c d"], 60))) for i in range(1500)], "doc_id long, text string")
+    model = train_language_model(docs, groups=1, bins=1, own_inputs=0)
+    assert len(set(model.vocabulary.word_class)) == 1
+    tries = spark.createDataFrame([(0, "a b c d a b"), (1, "a d c b a d")], "doc_id long, text string")
+    right, wrong = (x.score for x in score_texts(tries, model).orderBy("doc_id").collect())
+    assert right > wrong + 1
+
+
 def test_probabilities_of_next_words_add_up(spark):
     docs = spark.createDataFrame([(i, "a b a c d e"[: 2 * (i % 6) + 1]) for i in range(40)], "doc_id long, text string")
     model = train_language_model(docs, frequent=3)

@@ -236,8 +236,8 @@ def find_benchmark_items(
     least ``cover``) and ``answer_share`` (share of the answer's words found
     there, at least ``answer_share``). Without ``answer_col`` the weighted words
     of an item stand for its answer. Words that make up more than
-    ``common`` of the corpus carry no weight, except the three rarest of each
-    item. Items of fewer than ``fewest_words`` words, empty and null ones match
+    ``common`` of the corpus, not counting copies of the item itself, carry no
+    weight, except the three rarest of each 16 words of an item. Items of fewer than ``fewest_words`` words, empty and null ones match
     nothing, nor do documents without text. Repeated rows are reported once
     each; other columns are ignored. ``block`` items are searched at a time.
     """
@@ -257,10 +257,16 @@ def find_benchmark_items(
         keep = n <= common * total + 20
         items = []
         for i in chosen:
-            own = np.unique(lists[i])
-            rare = own[np.argsort(n[np.searchsorted(terms, own)], kind="stable")]
-            keep[np.searchsorted(terms, rare[:3])] = True
-            wanted = answers[i] if answer_col else own[keep[np.searchsorted(terms, own)]]
+            own, times = np.unique(lists[i], return_counts=True)
+            term = np.searchsorted(terms, own)
+            copies = (n[term] / times).min()  # no more whole copies than its rarest word allows
+            chosen_terms = [term[n[term] - copies * times <= common * total + 20]]
+            for a in range(0, len(lists[i]), STRETCH // 2):
+                piece = np.unique(np.searchsorted(terms, lists[i][a : a + STRETCH]))
+                chosen_terms.append(piece[np.argsort(n[piece], kind="stable")[:3]])
+            weighted = np.unique(np.concatenate(chosen_terms))
+            keep[weighted] = True
+            wanted = answers[i] if answer_col else terms[weighted]
             places: dict[int, int] = {}
             for k, w in enumerate(lists[i].tolist()):
                 places[w] = places.get(w, 0) | 1 << k

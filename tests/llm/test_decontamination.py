@@ -33,6 +33,19 @@ def test_all_copies_in_documents_are_found(spark):
     assert want <= got and len(got - want) <= 2
 
 
+def test_long_items_with_many_copies(spark):
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    items = {i: [word() for _ in range(200)] for i in range(3)}
+    rows = []
+    for d in range(240):
+        text = [word() if r.random() < 0.1 and d % 4 == 0 else w for w in items[d % 3]]
+        rows.append((d, " ".join([word() for _ in range(r.randint(0, 90))] + text + [word() for _ in range(50)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    assert {(x.doc_id, x.item_id) for x in find_benchmark_items(docs, benchmark).collect()} == {(d, d % 3) for d in range(240)}
+
+
 def test_reworded_items(spark):
     r = random.Random(7)
     word = lambda: "".join(r.choices("abcdefghij", k=5))

@@ -2,11 +2,11 @@
 
 Four patterns find plain e-mail addresses, IP addresses, card and phone numbers;
 their spans always stay. A semi-Markov conditional random field then looks at the
-words around digits and at-signs. It scores whole candidate spans, such as a
-number written in several groups, and dynamic programming over spans of bounded
-length chooses boundaries and kinds together. Words far from any digit or
-at-sign cannot be part of a span, so they split the text into short stretches
-without changing the best choice.
+words around digits, at-signs and spelled-out addresses ("at ... dot"). It scores
+whole candidate spans, such as a number written in several groups, and dynamic
+programming over spans of bounded length chooses boundaries and kinds together.
+Words far from all of these cannot be part of a span, so they split the text into
+short stretches without changing the best choice.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]+")
+_SPELLED_AT = re.compile(r"(?<=[\s\[(])at[\])]?(?=\s+[\w.-]+\s+[\[(]?dot\b)", re.I)
 _WORD = re.compile(r"[^ \t-\r]+")
 
 Span = tuple[str, int, int]
@@ -244,8 +245,8 @@ def train_span_field(examples: int = 300, passes: int = 8, seed: int = 0) -> Spa
 
 
 def model_spans(text: str, field: SpanField) -> list[Span]:
-    """Spans that the segment model finds near digits and at-signs."""
-    hints = [m.start() for m in _HINT.finditer(text)]
+    """Spans that the segment model finds near digits, at-signs and spelled-out addresses."""
+    hints = [m.start() for hint in (_HINT, _SPELLED_AT) for m in hint.finditer(text)]
     if not hints:
         return []
     words = [m.span() for m in _WORD.finditer(text)]

@@ -46,6 +46,12 @@ def test_spans_that_patterns_miss(field):
     assert [(k, text[a:b]) for k, a, b in model_spans(text, field)] == [("phone", "(212) 555-0134"), ("secret", "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b")]
 
 
+def test_spelled_out_addresses_without_digits(field):
+    for address in ("anna at example dot com", "anna [at] example [dot] org"):
+        text = f"{'some words about the weather ' * 5}and then {address}, {'more words on the weather ' * 5}"
+        assert [(k, text[a:b]) for k, a, b in model_spans(text, field)] == [("email", address)]
+
+
 def test_documents(spark, field):
     texts = ["", None, "é a.b@c.de, +1 (212) 555-0134 (212) 555-0199", "7" * 300_000 + " " + "a" * 300_000 + "@", "1 " * 20_000]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")

@@ -6,6 +6,8 @@ side bars, notices, adverts, forms or reader comments are clutter; long blocks
 with few links and running text (a fair share of stop words) are content. Short
 or unclear blocks then take the label of the nearest decided block of their
 section; a section without any decided block is content if it is an article.
+On a page with neither an article nor running text in a language of the stop
+words, length and links alone decide.
 """
 
 from __future__ import annotations
@@ -53,6 +55,8 @@ _TOKEN = re.compile(
     r"|[^<]+|<",
     re.S | re.I,
 )
+#: Characters of scripts that put no spaces between words (Thai to Khmer, Japanese, Chinese); about two make a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 
@@ -144,6 +148,11 @@ def main_text(html: str, long_words: int = 12, stop_share: float = 0.15, link_sh
             label = None
         kept.append((-1 if block.clutter else block.section, text))
         labels.append(label)
+    if True not in labels and not any(section in articles for section, _ in kept):
+        sizes = {i: len(text.split()) + len(_UNSPACED.findall(text)) // 2 for i, (_, text) in enumerate(kept) if labels[i] is None}
+        long = [i for i, n in sizes.items() if n >= long_words]
+        for i in long or (sizes if sum(sizes.values()) >= long_words else ()):
+            labels[i] = True
     return " ".join(text for (_, text), good in zip(kept, _settled(kept, labels, articles)) if good)
 
 

@@ -10,6 +10,9 @@ from tarmac.llm.html_text import extract_text, main_text
 from tarmac.llm.tables import read_table
 
 LONG = "The ship went out to the sea and it was late in the day when the wind came from the north."
+ITALIAN = "La nave uscì verso il mare aperto quando ormai era tardi e il vento soffiava forte da nord."
+RUSSIAN = "Корабль вышел в открытое море поздно вечером, когда с севера подул сильный ветер и начался дождь."
+CHINESE = "傍晚时分,船驶向大海,北方吹来强风,天空下起了大雨,船员们都回到了船舱里休息。"
 CLUTTER = """<nav><a href="/">Home</a> the news</nav><header>Site of the day</header>
 <div class="cookie-notice">We use cookies for the good of the site and this is a long text in the bar.</div>
 <aside>Also in the news of the day it is warm and the sun is out for all to see.</aside><form>Name <input> <button>Go</button></form>
@@ -24,6 +27,8 @@ CLUTTER = """<nav><a href="/">Home</a> the news</nav><header>Site of the day</he
         ("plain", ""),
         (f"<body>{CLUTTER}<article><h1>Out &amp; back</h1><p>{LONG}<p>Late.<br>Very&nbsp;late.</article>{CLUTTER}</body>", f"Out & back {LONG} Late. Very late."),
         (f"<body>{CLUTTER}<div><h1>Title</h1>\n<p>{LONG}</p><p>So <b>it</b> w<i>as</i>.</p></div>{CLUTTER}", f"Title {LONG} So it was."),
+        *((f"<body>{CLUTTER}<div><h1>A</h1><p>{t}</p><p>{t}</p></div>{CLUTTER}", f"A {t} {t}") for t in (ITALIAN, RUSSIAN, CHINESE)),
+        (f"<body>{CLUTTER}<p>It rained all day.</p><p>We stayed at home.</p><p>Then the sun came out.</p>{CLUTTER}", "It rained all day. We stayed at home. Then the sun came out."),
         ("<article><p>Hm.</p></article>", "Hm."),
         (f"<article>{LONG} a < b <script>var t='</p>';</script><style>p{{}}</style><!-- {LONG} --> end", f"{LONG} a < b end"),
         (f'<ul><li><a title="a > b" href=x>One of the links</a></li></ul><p>{LONG}</p>', LONG),

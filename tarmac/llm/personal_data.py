@@ -26,7 +26,7 @@ from tarmac.llm.tables import read_table
 from tarmac.llm.words import keyed_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Most words of a span, and most characters.
+#: Most words of a span, and most characters of a span of several words.
 LONGEST, WIDEST = 6, 200
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -127,8 +127,8 @@ class SpanField:
         out[:, 1:, 0] = -np.inf
         for i in range(len(words)):
             for k in range(LONGEST):
-                if i + k >= len(words) or words[i + k][1] - words[i][0] > WIDEST:
-                    out[i, k, 1 if k == 0 else 0 :] = -np.inf
+                if i + k >= len(words) or k and words[i + k][1] - words[i][0] > WIDEST:
+                    out[i, k] = -np.inf
         return out
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -159,7 +159,7 @@ def features(text: str, words: list[tuple[int, int]]) -> np.ndarray:
     for i, (start, _) in enumerate(words):
         before = text[words[max(0, i - 2)][0] : start]
         for k in range(min(LONGEST, len(words) - i)):
-            if words[i + k][1] - start > WIDEST:
+            if k and words[i + k][1] - start > WIDEST:
                 break
             a, b = _trim(text, start, words[i + k][1])
             out[i, k] = _span_features(text[a:b], before, k + 1)

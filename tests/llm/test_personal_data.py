@@ -52,6 +52,12 @@ def test_spelled_out_addresses_without_digits(field):
         assert [(k, text[a:b]) for k, a, b in model_spans(text, field)] == [("email", address)]
 
 
+def test_long_secrets(field):
+    key = "".join(random.Random(2).choices("0123456789abcdef", k=700))
+    text = f'The token = "{key}" is new.'
+    assert [(k, text[a:b]) for k, a, b in model_spans(text, field)] == [("secret", key)]
+
+
 def test_documents(spark, field):
     texts = ["", None, "é a.b@c.de, +1 (212) 555-0134 (212) 555-0199", "7" * 300_000 + " " + "a" * 300_000 + "@", "1 " * 20_000]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")

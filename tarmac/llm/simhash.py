@@ -175,7 +175,17 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents that are the first (smallest ``doc_id``) of their near-duplicate group, all columns kept."""
+    """The documents that are the first (smallest ``doc_id``) of their near-duplicate group, all columns kept.
+
+    Of a group in which no document has a ``doc_id``, one document stays.
+    """
     groups = near_duplicates(docs, shingle_words, distance)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    key = "row_without_doc_id"
+    unnamed = stored(docs.where("doc_id is null").withColumn(key, F.monotonically_increasing_id()), "unnamed-documents")
+    if unnamed.isEmpty():
+        return kept
+    alone = groups.where("component_id is null").select("fingerprint").distinct()
+    own = near_duplicates(unnamed, shingle_words, distance, id_col=key).where("doc_id = component_id").join(alone, "fingerprint", "left_semi")
+    return kept.union(unnamed.join(own.select(F.col("doc_id").alias(key)), key, "left_semi").select(docs.columns))

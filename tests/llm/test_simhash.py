@@ -52,6 +52,15 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == set(slow_groups(prints).values())
 
 
+def test_documents_without_id_stay(spark):
+    named, copied, single = (" ".join(f"{k}{i * i % 89}" for i in range(200)) for k in "abc")
+    rows = [("x", None, named), ("x", 3, named), ("x", 5, named), ("x", None, copied), ("y", None, copied), ("x", None, single)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    kept = keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(named, 3), (copied, None), (single, None)]
+
+
 def test_links_equal_brute_force(spark):
     import random
 

@@ -9,13 +9,14 @@ every executor; all other words form one class, have their shares of the counts
 and get these by a join, so the vocabulary has no limit. The recurrent part is
 trained in numpy with backpropagation through a fixed number of steps, while the
 state runs on from window to window to the end of each document, in training as
-in scoring.
+in scoring. All documents take part: in each round every task goes on from the
+common weights with its share of them, and the results are averaged.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,33 +81,83 @@ def _word_hashes(column: pa.Array) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
-def _clusters(texts: list[np.ndarray], ranks: np.ndarray, groups: int, seed: int) -> np.ndarray:
-    """Group frequent words by the kind of texts they occur in; words outside the sample share group 0."""
-    common = 800
-    table = np.zeros((len(texts), common))
-    for i, t in enumerate(texts):
-        r = ranks[t[t >= 0]]
-        table[i] = np.bincount(r[r < common], minlength=common)
-    table = np.sqrt(table)
-    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
-    u, s, _ = np.linalg.svd(table - table.mean(axis=0), full_matrices=False)
-    kind = (u * s)[:, :10]
-    pairs = [np.unique(t[t >= 0]) for t in texts]
-    word, text = np.concatenate(pairs), np.repeat(np.arange(len(texts)), [len(p) for p in pairs])
-    n = np.bincount(word, minlength=len(ranks))
-    place = np.stack([np.bincount(word, weights=kind[text, k], minlength=len(ranks)) for k in range(kind.shape[1])], axis=1)
-    seen = np.flatnonzero(n)
-    place, weight = place[seen] / n[seen, None], n[seen].astype(float)
+def _summed(parts: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int, width: int) -> np.ndarray:
+    """The sum of the tables (``rows`` by ``width``) that the tasks make of their rows; the executors add them up in blocks."""
+    kind, block = "block long, sums binary", 64
+
+    def packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "sums"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = table(batches).astype(np.float32)
+        for a in range(0, rows, 64 * block):
+            yield packed({b: own[b : b + block] for b in range(a, min(rows, a + 64 * block), block) if own[b : b + block].any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for b, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[b] = np.frombuffer(data.as_buffer(), np.float32) + sums.get(b, np.float32(0))
+        yield packed(sums)
+
+    out = np.zeros((rows, width), np.float32)
+    whole = parts.mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).toArrow()
+    for b, data in zip(whole["block"].to_pylist(), whole["sums"]):
+        out[b : b + block] = np.frombuffer(data.as_buffer(), np.float32).reshape(-1, width)
+    return out
+
+
+def _numbers(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of texts as word numbers, and the first word of each."""
+    for batch in batches:
+        for _, _, data, offsets in slices(batch.column(0), most):
+            yield data.view("<i4"), offsets // 4
+
+
+def _word_groups(texts: DataFrame, v: Vocabulary, groups: int, seed: int, common: int = 800, width: int = 10) -> np.ndarray:
+    """Group frequent words by the kind of texts they occur in; a kind is a text's place on the main axes of its common words."""
+    ranks, size = v.ranks, len(v.ranks)
+
+    def shares(number: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        rank = np.where(number >= 0, ranks[number], common)
+        table = np.sqrt(np.bincount((text * common + rank)[rank < common], minlength=(len(first) - 1) * common)).reshape(-1, common).astype(np.float32)
+        return text, table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        out = np.zeros((common + 1, common))
+        for number, first in _numbers(batches):
+            _, table = shares(number, first)
+            out[:-1] += table.T @ table
+            out[-1] += table.sum(axis=0)
+        return out
+
+    found = _summed(texts, products, common + 1, common).astype(float)
+    mean = found[-1] / max(1, v.end_count)
+    axes = np.linalg.eigh(found[:-1] - v.end_count * np.outer(mean, mean))[1][:, -width:]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        out = np.zeros((size, width + 1))
+        for number, first in _numbers(batches):
+            text, table = shares(number, first)
+            kind = (table - mean) @ axes
+            pair = np.unique((text * size + number)[number >= 0])
+            word, text = pair % size, pair // size
+            out[:, width] += np.bincount(word, minlength=size)
+            for k in range(width):
+                out[:, k] += np.bincount(word, weights=kind[text, k], minlength=size)
+        return out
+
+    sums = _summed(texts, places, size, width + 1).astype(float)
+    place, weight = sums[:, :width] / np.maximum(sums[:, width:], 1), sums[:, width]
     random = np.random.default_rng(seed)
-    centre = place[random.choice(len(seen), min(groups, len(seen)), replace=False, p=weight / weight.sum())]
+    centre = place[random.choice(size, min(groups, size), replace=False, p=weight / weight.sum())]
     for _ in range(15):
         own = ((centre**2).sum(axis=1) - 2 * place @ centre.T).argmin(axis=1)
         for k in range(len(centre)):
             if (own == k).any():
                 centre[k] = np.average(place[own == k], axis=0, weights=weight[own == k])
-    out = np.zeros(len(ranks), dtype=np.int64)
-    out[seen] = own + 1
-    return out
+    return own
 
 
 def _classes(counts: np.ndarray, group: np.ndarray, bins: int) -> np.ndarray:
@@ -204,9 +255,13 @@ class Recurrent:
         tree = tree or WordTree.build(np.zeros(0, np.int64), np.zeros(0, np.int64))
         return cls(
             some(inputs, 3 * hidden), some(hidden, 3 * hidden), some(hidden, classes), none(classes), some(width, 3 * hidden), some(hidden, width),
-            none(len(tree.first) - 1, width), none(len(tree.odds), width), tree,
+            some(len(tree.first) - 1, width), none(len(tree.odds), width), tree,
         )
 
+    def shared(self) -> list[np.ndarray]:
+        """The weights that every word trains; those of single words are ``before`` and ``nodes``."""
+        return [self.inputs, self.turn, self.out, self.bias, self.lift, self.ask]
+
     def read(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
         """What the unit takes in for words given by input code and number."""
         return self.inputs[codes] + self.before[words] @ self.lift
@@ -260,77 +315,84 @@ def _grid(first: np.ndarray, most: int, *columns: tuple[np.ndarray, int]) -> tup
     return place, goes_on.reshape(steps, n, 1), tables
 
 
-def train_recurrent(net: Recurrent, first: np.ndarray, inputs: np.ndarray, targets: np.ndarray, said: np.ndarray, heard: np.ndarray, window: int = 24, lanes: int = 96, rate: float = 0.01, passes: int = 1) -> None:
+class Steps:
+    """What the optimiser remembers between windows and, averaged like the weights, between rounds."""
+
+    def __init__(self, net: Recurrent) -> None:
+        self.count = 0
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in net.shared()]
+        self.squares = [np.ones(len(w), np.float32) for w in (net.before, net.nodes)]
+        self.seen = [np.zeros(len(w), np.float32) for w in (net.before, net.nodes)]
+
+
+def train_recurrent(net: Recurrent, steps: Steps, first: np.ndarray, inputs: np.ndarray, targets: np.ndarray, said: np.ndarray, heard: np.ndarray, window: int = 24, lanes: int = 96, rate: float = 0.01) -> None:
     """Fit by backpropagation through ``window`` steps; states run on across windows and restart with each text.
 
     ``said`` and ``heard`` are the word numbers of the targets and of the inputs.
     """
     none = len(net.before) - 1
     _, goes_on, (x, y, said, heard) = _grid(first, lanes, (inputs, 0), (targets, -1), (said, none), (heard, none))
-    weights = [net.inputs, net.turn, net.out, net.bias, net.lift, net.ask]
-    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    squares = [np.ones(len(w), np.float32) for w in (net.before, net.nodes)]
-    k, count, total = net.turn.shape[0], 0, passes * -(-len(x) // window)
-    for _ in range(passes):
-        state = np.zeros((x.shape[1], k), np.float32)
-        for a in range(0, len(x), window):
-            xs, ys, on = x[a : a + window], y[a : a + window], goes_on[a : a + window]
-            own = heard[a : a + window].ravel()
-            read = net.read(xs, heard[a : a + window])
-            kept, states = [], []
-            for t in range(len(xs)):
-                before = state * on[t]
-                state, *rest = net.step(read[t], before)
-                kept.append((before, *rest))
-                states.append(state)
-            states = np.stack(states)
-            slope = np.exp(net.log_classes(states))
-            live = ys >= 0
-            n = np.float32(max(1, live.sum()))
-            np.subtract.at(slope.reshape(-1, slope.shape[-1]), (np.flatnonzero(live), ys[live]), 1)
-            slope *= live[:, :, None] / n
-            grads = [np.zeros_like(w) for w in weights]
-            grads[2], grads[3] = np.einsum("tbh,tbc->hc", states, slope, optimize=True), slope.sum(axis=(0, 1))
-            back, flow = slope @ net.out.T, np.zeros_like(state)
-            at, word, node, side, head = net.tree.paths(said[a : a + window].ravel())
-            rows = []
-            if len(at):
-                asked = states.reshape(-1, k)[at]
-                vectors, question = net.nodes[node], (asked @ net.ask)[word]
-                score = net.tree.odds[node] + np.einsum("ij,ij->i", question, vectors)
-                miss = (np.tanh(0.5 * score) * 0.5 + 0.5 - (side > 0)).astype(np.float32)[:, None]
-                pull = np.add.reduceat(miss * vectors, head, axis=0) / n
-                grads[5] = asked.T @ pull
-                back.reshape(-1, k)[at] += pull @ net.ask.T
-                rows.append((net.nodes, squares[1], *_sum_rows(node, miss * question)))
-            into = np.empty((len(xs), x.shape[1], 3 * k), np.float32)
-            for t in range(len(xs) - 1, -1, -1):
-                before, gates, new, past = kept[t]
-                d = back[t] + flow
-                z, r = gates[:, :k], gates[:, k:]
-                d_new = d * (1 - z) * (1 - new * new)
-                into[t, :, :k] = d * (before - new) * z * (1 - z)
-                into[t, :, k : 2 * k] = d_new * past * r * (1 - r)
-                into[t, :, 2 * k :] = d_new
-                through = into[t].copy()
-                through[:, 2 * k :] *= r
-                grads[1] += before.T @ through
-                flow = (d * z + through @ net.turn.T) * on[t]
-            into = into.reshape(-1, 3 * k)
-            code, sums = _sum_rows(xs.ravel(), into)
-            grads[0][code] = sums
-            grads[4] = net.before[own].T @ into
-            rows.append((net.before, squares[0], *_sum_rows(own, into @ net.lift.T * n)))
-            count += 1
-            size = np.sqrt(sum(float((g * g).sum()) for g in grads))
-            for w, g, (m, v) in zip(weights, grads, moments):
-                g *= min(1.0, 1.0 / max(size, 1e-9))
-                m += 0.1 * (g - m)
-                v += 0.005 * (g * g - v)
-                w -= rate * (1 - 0.9 * count / total) * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.995**count)) + 1e-7)
-            for w, square, key, g in rows:  # rows of single words: steps shrink with what each row has seen
-                square[key] += (g * g).mean(axis=1)
-                w[key] -= 5 * rate * g / np.sqrt(square[key])[:, None]
+    weights, k = net.shared(), net.turn.shape[0]
+    state = np.zeros((x.shape[1], k), np.float32)
+    for a in range(0, len(x), window):
+        xs, ys, on = x[a : a + window], y[a : a + window], goes_on[a : a + window]
+        own = heard[a : a + window].ravel()
+        read = net.read(xs, heard[a : a + window])
+        kept, states = [], []
+        for t in range(len(xs)):
+            before = state * on[t]
+            state, *rest = net.step(read[t], before)
+            kept.append((before, *rest))
+            states.append(state)
+        states = np.stack(states)
+        slope = np.exp(net.log_classes(states))
+        live = ys >= 0
+        n = np.float32(max(1, live.sum()))
+        np.subtract.at(slope.reshape(-1, slope.shape[-1]), (np.flatnonzero(live), ys[live]), 1)
+        slope *= live[:, :, None] / n
+        grads = [np.zeros_like(w) for w in weights]
+        grads[2], grads[3] = np.einsum("tbh,tbc->hc", states, slope, optimize=True), slope.sum(axis=(0, 1))
+        back, flow = slope @ net.out.T, np.zeros_like(state)
+        at, word, node, side, head = net.tree.paths(said[a : a + window].ravel())
+        rows = []
+        if len(at):
+            asked = states.reshape(-1, k)[at]
+            vectors, question = net.nodes[node], (asked @ net.ask)[word]
+            score = net.tree.odds[node] + np.einsum("ij,ij->i", question, vectors)
+            miss = (np.tanh(0.5 * score) * 0.5 + 0.5 - (side > 0)).astype(np.float32)[:, None]
+            pull = np.add.reduceat(miss * vectors, head, axis=0) / n
+            grads[5] = asked.T @ pull
+            back.reshape(-1, k)[at] += pull @ net.ask.T
+            rows.append((net.nodes, steps.squares[1], steps.seen[1], *_sum_rows(node, miss * question)))
+        into = np.empty((len(xs), x.shape[1], 3 * k), np.float32)
+        for t in range(len(xs) - 1, -1, -1):
+            before, gates, new, past = kept[t]
+            d = back[t] + flow
+            z, r = gates[:, :k], gates[:, k:]
+            d_new = d * (1 - z) * (1 - new * new)
+            into[t, :, :k] = d * (before - new) * z * (1 - z)
+            into[t, :, k : 2 * k] = d_new * past * r * (1 - r)
+            into[t, :, 2 * k :] = d_new
+            through = into[t].copy()
+            through[:, 2 * k :] *= r
+            grads[1] += before.T @ through
+            flow = (d * z + through @ net.turn.T) * on[t]
+        into = into.reshape(-1, 3 * k)
+        code, sums = _sum_rows(xs.ravel(), into)
+        grads[0][code] = sums
+        grads[4] = net.before[own].T @ into
+        rows.append((net.before, steps.squares[0], steps.seen[0], *_sum_rows(own, into @ net.lift.T * n)))
+        steps.count += 1
+        size = np.sqrt(sum(float((g * g).sum()) for g in grads))
+        for w, g, (m, v) in zip(weights, grads, steps.moments):
+            g *= min(1.0, 1.0 / max(size, 1e-9))
+            m += 0.1 * (g - m)
+            v += 0.005 * (g * g - v)
+            w -= rate * (m / (1 - 0.9**steps.count)) / (np.sqrt(v / (1 - 0.995**steps.count)) + 1e-7)
+        for w, square, seen, key, g in rows:  # rows of single words: steps shrink with what each row has seen
+            seen[key] += 1
+            square[key] += (g * g).mean(axis=1)
+            w[key] -= 5 * rate * g / np.sqrt(square[key])[:, None]
 
 
 @dataclass
@@ -370,14 +432,63 @@ def _with_ends(first: np.ndarray, kind: np.ndarray, code: np.ndarray, end_class:
     return edges, targets, inputs
 
 
+def _train_round(model: LanguageModel, steps: Steps, texts: DataFrame, rate: float, part: int = 2_000_000) -> None:
+    """Let every task train on its texts from the model's weights, ``part`` words at a time, and take the average.
+
+    Shared weights count by the words of the task, those of single words by how often the task changed them.
+    """
+    light = LanguageModel(None, model.vocabulary, model.net, model.own_inputs, model.tokens, model.types)
+    width = model.net.nodes.shape[1] + 1
+
+    def shared(net: Recurrent, steps: Steps) -> list[np.ndarray]:
+        return [*net.shared(), *(x for pair in steps.moments for x in pair)]
+
+    def table(net: Recurrent, steps: Steps) -> np.ndarray:
+        flat = np.concatenate([w.ravel() for w in shared(net, steps)])
+        own = np.column_stack([np.concatenate([net.before, net.nodes]), np.concatenate(steps.squares)])
+        return np.concatenate([own, np.pad(flat, (0, -len(flat) % width)).reshape(-1, width)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        net, old, words = light.net, table(light.net, steps), 0
+        numbers, lengths, held = [], [], 0
+
+        def train() -> None:
+            lanes = int(np.clip(held // 4000, 96, 384))
+            train_recurrent(net, steps, *light.laid_out(np.cumsum([0, *np.concatenate(lengths)]), np.concatenate(numbers)), lanes=lanes, rate=rate)
+
+        for number, first in _numbers(batches):
+            numbers.append(number.copy())
+            lengths.append(np.diff(first))
+            held, words = held + len(number), words + len(number) + len(first) - 1
+            if held >= part:
+                train()
+                numbers, lengths, held = [], [], 0
+        if lengths:
+            train()
+        new = table(net, steps)
+        weight = np.concatenate([*steps.seen, np.full(len(new) - len(net.before) - len(net.nodes), words, np.float32)])[:, None]
+        return np.concatenate([(new - old) * weight, weight], axis=1)
+
+    now = table(model.net, steps)
+    sums = _summed(texts, run, len(now), width + 1)
+    now += sums[:, :width] / np.maximum(sums[:, width:], 1)
+    a, b = len(model.net.before), len(model.net.before) + len(model.net.nodes)
+    model.net.before[:], model.net.nodes[:], flat = now[:a, :-1], now[a:b, :-1], now[b:].ravel()
+    steps.squares = [now[:a, -1].copy(), now[a:b, -1].copy()]
+    for w in shared(model.net, steps):
+        w[...], flat = flat[: w.size].reshape(w.shape), flat[w.size :]
+    for _, v in steps.moments:
+        np.maximum(v, 0, out=v)
+    steps.count += 1000  # the moments no longer start from zero
+
+
 def train_language_model(
-    docs: DataFrame, frequent: int = 250_000, sample: int = 2500, sample_tokens: int = 1_500_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, seed: int = 0
+    docs: DataFrame, frequent: int = 250_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, rounds: int = 4, rate: float = 0.004, seed: int = 0
 ) -> LanguageModel:
-    """Learn from ``docs``: counts from all of them, the recurrent part from a bounded sample.
+    """Learn word counts, word groups and the recurrent part from all ``docs``.
 
-    The ``frequent`` most frequent words are sent to all executors. At most
-    ``sample`` documents, chosen by a hash of their id, and at most
-    ``sample_tokens`` of their words serve to group words and to train the net.
+    The ``frequent`` most frequent words are sent to all executors. The
+    documents are dealt to ``rounds`` by a hash of their id, and each serves once.
     """
     counts = stored(count_words(docs), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -392,26 +503,23 @@ def train_language_model(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = v.finder()
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column(1)):
+            for begin, end, data, offsets in slices(batch.column(1)):
                 w = split_words(data, offsets, lower=True)
-                parts = np.split(find(w.hashes()), w.first[1:-1])
-                yield pa.RecordBatch.from_arrays([pa.array([p.astype("<i4").tobytes() for p in parts], pa.binary())], ["words"])
-
-    chosen = keyed_texts(docs).withColumn("by", F.xxhash64("doc_id")).orderBy("by", "doc_id").limit(sample).select("doc_id", "body")
-    texts, left = [], sample_tokens
-    for row in chosen.mapInArrow(run, "words binary").toLocalIterator():
-        texts.append(np.frombuffer(row.words, dtype="<i4")[:left])
-        left -= len(texts[-1])
-        if left <= 0:
-            break
-    if len(v.hashes) and any((t >= 0).any() for t in texts):
-        v.word_class = _classes(v.counts, _clusters(texts, v.ranks, groups, seed), bins)
+                found = np.ascontiguousarray(find(w.hashes()), dtype="<i4")
+                column = pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer((w.first * 4).astype(np.int32)), pa.py_buffer(found)])
+                yield pa.RecordBatch.from_arrays([column, batch.column(0).slice(begin, end - begin)], ["words", "round"])
+
+    dealt = keyed_texts(docs).select(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)).alias("round"), "body")
+    texts = stored(dealt.mapInArrow(run, "words binary, round long"), "word-numbers")
+    if len(v.hashes):
+        v.word_class = _classes(v.counts, _word_groups(texts, v, groups, seed), bins)
         v.classes = int(v.word_class.max()) + 3
     own = min(own_inputs, len(v.hashes))
-    model = LanguageModel(counts, v, Recurrent.fresh(own + v.classes, hidden, v.classes, seed, WordTree.build(v.counts, v.word_class)), own, int(tokens), int(types))
-    if texts:
-        first = np.cumsum([0, *map(len, texts)])
-        train_recurrent(model.net, *model.laid_out(first, np.concatenate(texts)))
+    net = Recurrent.fresh(own + v.classes, hidden, v.classes, seed, WordTree.build(v.counts, v.word_class))
+    model = LanguageModel(counts, v, net, own, int(tokens), int(types))
+    steps = Steps(net)
+    for k in range(rounds):
+        _train_round(model, steps, texts.where(F.col("round") == k).select("words"), rate * (1 - 0.9 * k / rounds))
     return model
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.llm.language_model import Recurrent, _class_scores, document_scores, score_texts, train_language_model
 from tarmac.llm.tables import read_table
@@ -57,6 +58,16 @@ def test_words_of_one_class_depend_on_what_came_before(spark):
     assert right > wrong + 1
 
 
+def test_all_documents_train_the_network(spark):
+    r = np.random.default_rng(3)
+    ids = [x.id for x in spark.range(5000).orderBy(F.xxhash64("id")).collect()]
+    texts = ["x y " * 10] * 2500 + [" ".join(r.choice(["a b", "c d"], 30)) for _ in range(2500)]
+    model = train_language_model(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(3))
+    tries = spark.createDataFrame([(0, "a b c d a b"), (1, "a d c b a d")], "doc_id long, text string")
+    right, wrong = (x.score for x in score_texts(tries, model).orderBy("doc_id").collect())
+    assert right > wrong + 1
+
+
 def test_probabilities_of_next_words_add_up(spark):
     docs = spark.createDataFrame([(i, "a b a c d e"[: 2 * (i % 6) + 1]) for i in range(40)], "doc_id long, text string")
     model = train_language_model(docs, frequent=3)

@@ -66,20 +66,25 @@ def replicate(
 
     Keeps the columns of ``docs``; ``copy_col`` names a column for the number
     of the copy, from 1, and replaces one of that name. Rows with equal ids
-    and source are repeated equally often; a source without a rate gives none.
+    and source are repeated equally often, rows without an id are drawn one by
+    one; a source without a rate gives none.
     """
     parts = F.greatest(F.ceil(F.col("rate") / _LARGEST_MEAN), F.lit(1)).cast("int")
     rates = stored(rates.select(F.col("source").alias("named"), parts.alias("parts"), _poisson_table(F.col("rate") / parts).alias("upto")), "rates")
     columns = [c for c in docs.columns if c != copy_col]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(id_col).alias("key"), F.col(source_col).cast("string").alias("from"))
-    draw = lambda part: F.shiftrightunsigned(F.xxhash64("key", "from", F.lit(seed), part), 11) * F.lit(2.0**-53)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(id_col).alias("key"), F.col(source_col).cast("string").alias("from"), F.lit(None).cast("long").alias("number"))
+    unnamed = rows.where("key is null")
+    if not unnamed.isEmpty():  # written once, so that their numbers stay when a task is repeated
+        numbered = stored(unnamed.withColumn("number", F.monotonically_increasing_id()), "documents-without-id")
+        rows = rows.where("key is not null").union(numbered)
+    draw = lambda part: F.shiftrightunsigned(F.xxhash64("key", "from", "number", F.lit(seed), part), 11) * F.lit(2.0**-53)
     count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + F.size(F.filter("upto", lambda p: p <= draw(part))))
     copies = (
         rows.join(rates, F.col("from").eqNullSafe(F.col("named")))
-        .select("doc", "key", count.alias("n"))
+        .select("doc", "key", "number", count.alias("n"))
         .where("n > 0")
-        .select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
-        .withColumn("place", F.xxhash64("key", "copy", F.lit(~seed)))
+        .select("doc", "key", "number", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+        .withColumn("place", F.xxhash64("key", "number", "copy", F.lit(~seed)))
         .repartition("place")
         .sortWithinPartitions(F.xxhash64("place"))
     )

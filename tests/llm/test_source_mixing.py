@@ -45,5 +45,13 @@ def test_output_has_target_shares(spark):
     assert ids != sorted(ids)
 
 
+def test_rows_without_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "same text", s) for s in "abcdefgh" for _ in range(2000)], "doc_id long, text string, source string")
+    rates = spark.createDataFrame([(s, 1.0) for s in "abcdefgh"], "source string, rate double")
+    out = replicate(docs, rates, copy_col="copy_number")
+    n = Counter(r.source for r in out.collect())
+    assert all(n[s] == pytest.approx(2000, rel=0.1) for s in "abcdefgh") and out.agg(F.max("copy_number")).first()[0] > 3
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -28,6 +28,12 @@ from tarmac.llm.words import keyed_texts, slices, split_words
 #: Words of half a passage; a passage is two of these, so that any run of this many words lies in one.
 STRETCH = 16
 
+#: Pieces of an item that hold three weighted words at least, so that its copies are found by any of them.
+_DENSE_PIECES = 3
+
+#: Weighted words whose vectors a task holds at a time.
+_WORDS_AT_ONCE = 20_000
+
 
 def _word_lists(texts: list[str | None]) -> list[np.ndarray]:
     """The word hashes of each text, A-Z lower-cased."""
@@ -164,9 +170,46 @@ def common_subsequence(places: dict[int, int], length: int, words: list[int]) ->
 class _Item:
     name: str
     words: np.ndarray
-    places: dict[int, int]
     answer: frozenset[int]
 
+    def __post_init__(self) -> None:
+        self.own, self.times = np.unique(self.words, return_counts=True)
+        self.places: dict[int, int] = {}
+        for k, w in enumerate(self.words.tolist()):
+            self.places[w] = self.places.get(w, 0) | 1 << k
+
+    def shared(self, h: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Words that each region ``h[low:high]`` has in common with the item, order aside: no common subsequence is longer."""
+        out, width = np.zeros(len(low), dtype=np.int64), len(self.own)
+        step = max(1, 2_000_000 // max(width, int((high - low).max(initial=1))))
+        for k in range(0, len(low), step):
+            a, n = low[k : k + step], (high - low)[k : k + step]
+            region = np.repeat(np.arange(len(a)), n)
+            words = h[np.repeat(a - np.cumsum(n) + n, n) + np.arange(len(region))]
+            place = np.minimum(np.searchsorted(self.own, words), width - 1)
+            hit = self.own[place] == words
+            seen = np.bincount(region[hit] * width + place[hit], minlength=len(a) * width).reshape(-1, width)
+            out[k : k + step] = np.minimum(seen, self.times).sum(axis=1)
+        return out
+
+
+def _near(space: np.ndarray, term: np.ndarray, number: np.ndarray, pieces: np.ndarray, owner: np.ndarray, closeness: float) -> np.ndarray:
+    """Pairs (place of a weighted word, item): a passage that starts with the word's stretch is close to a piece of the item."""
+    out = [np.zeros((0, 2), dtype=np.int64)]
+    for part in np.array_split(np.arange(len(term)), 1 + len(term) // _WORDS_AT_ONCE):
+        if len(part) and part[0]:
+            part = np.arange(np.searchsorted(number, number[part[0]] - 1), part[-1] + 1)
+        row, vectors = _passages(number[part], space[term[part]])
+        vectors = _unit(vectors)
+        for k in range(0, len(row), 2048):
+            near, piece = np.nonzero(vectors[k : k + 2048] @ pieces >= closeness)
+            out.append(np.unique(np.stack([part[row[k + near]], owner[piece]], axis=1), axis=0))
+    return np.unique(np.concatenate(out), axis=0)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+
 
 def _search(texts: DataFrame, items: list[_Item], terms: np.ndarray, space: np.ndarray, closeness: float, cover: float, answer_share: float) -> DataFrame:
     known = _Terms(terms)
@@ -175,8 +218,31 @@ def _search(texts: DataFrame, items: list[_Item], terms: np.ndarray, space: np.n
         for a in range(0, max(1, len(item.words) - STRETCH // 2), STRETCH // 2):
             owner.append(i)
             pieces.append(space[known.find(item.words[a : a + STRETCH])[1]].sum(axis=0))
-    unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    owner, pieces = np.array(owner), unit(np.array(pieces, dtype=np.float32)).T.copy()
+    owner, pieces = np.array(owner), _unit(np.array(pieces, dtype=np.float32)).T.copy()
+
+    def matches(h: np.ndarray, first: np.ndarray, known: _Terms) -> dict[tuple[int, int], tuple[float, float]]:
+        """Shares of the common subsequence and of the answer by text and item."""
+        at, term = known.find(h)
+        text, number = _stretches(first, at)
+        pairs = _near(space, term, number, pieces, owner, closeness)
+        pairs = pairs[np.argsort(pairs[:, 1], kind="stable")]
+        found: dict[tuple[int, int], tuple[float, float]] = {}
+        for group in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 1])) + 1) if len(pairs) else []:
+            i, row = int(group[0, 1]), group[:, 0]
+            item, d = items[i], text[row]
+            start = first[d] + (at[row] - first[d]) // STRETCH * STRETCH
+            reach = len(item.words) + len(item.words) // 4
+            low, high = np.maximum(first[d], start - reach), np.minimum(first[d + 1], start + 2 * STRETCH + reach)
+            likely = item.shared(h, low, high) >= cover * len(item.words)
+            for d, a, b in zip(d[likely].tolist(), low[likely].tolist(), high[likely].tolist()):
+                if found.get((d, i), (0.0,))[0] == 1.0:
+                    continue
+                region = h[a:b].tolist()
+                share = common_subsequence(item.places, len(item.words), region) / len(item.words)
+                answered = len(item.answer.intersection(region)) / max(1, len(item.answer))
+                if share >= cover and (answered >= answer_share or not item.answer):
+                    found[d, i] = max(found.get((d, i), (0.0, 0.0)), (share, answered))
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Terms(terms)
@@ -184,29 +250,7 @@ def _search(texts: DataFrame, items: list[_Item], terms: np.ndarray, space: np.n
             ids, rows = batch.column(0), []
             for begin, _, data, offsets in slices(batch.column(1)):
                 words = split_words(data, offsets, lower=True)
-                h = words.hashes()
-                at, term = known.find(h)
-                text, number = _stretches(words.first, at)
-                found: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for part in np.array_split(np.arange(len(at)), 1 + len(at) // 200_000):
-                    if len(part) and part[0]:
-                        part = np.arange(np.searchsorted(number, number[part[0]] - 1), part[-1] + 1)
-                    row, vectors = _passages(number[part], space[term[part]])
-                    vectors = unit(vectors)
-                    for k in range(0, len(row), 4096):
-                        near, piece = np.nonzero(vectors[k : k + 4096] @ pieces >= closeness)
-                        pairs = np.unique(np.stack([part[row[k + near]], owner[piece]], axis=1), axis=0)
-                        for r, i in pairs.tolist():
-                            item, d = items[i], int(text[r])
-                            if found.get((d, i), (0.0,))[0] == 1.0:
-                                continue
-                            start = words.first[d] + (at[r] - words.first[d]) // STRETCH * STRETCH
-                            reach = len(item.words) + len(item.words) // 4
-                            region = h[max(words.first[d], start - reach) : min(words.first[d + 1], start + 2 * STRETCH + reach)].tolist()
-                            share = common_subsequence(item.places, len(item.words), region) / len(item.words)
-                            answered = len(item.answer.intersection(region)) / max(1, len(item.answer))
-                            if share >= cover and (answered >= answer_share or not item.answer):
-                                found[d, i] = max(found.get((d, i), (0.0, 0.0)), (share, answered))
+                found = matches(words.hashes(), words.first, known)
                 rows += [(ids[begin + d].as_py(), items[i].name, *shares) for (d, i), shares in found.items()]
             names = ["doc_id", "item_id", "common_share", "answer_share"]
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64()]
@@ -215,6 +259,13 @@ def _search(texts: DataFrame, items: list[_Item], terms: np.ndarray, space: np.n
     return texts.mapInArrow(run, "doc_id long, item_id string, common_share double, answer_share double")
 
 
+def _rarest_of_pieces(term: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """The three rarest terms of each piece of an item (its terms by position), the piece with the rarest ones first."""
+    pieces = [np.unique(term[a : a + STRETCH]) for a in range(0, len(term), STRETCH)]
+    rarest = [p[np.argsort(n[p], kind="stable")[:3]] for p in pieces]
+    return sorted(rarest, key=lambda p: (-len(p), n[p].sum()))
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -234,10 +285,11 @@ def find_benchmark_items(
     Returns one row per pair: ``doc_id``, ``item_id`` (as in the benchmark),
     ``common_share`` (longest common subsequence over the item's length, at
     least ``cover``) and ``answer_share`` (share of the answer's words found
-    there, at least ``answer_share``). Without ``answer_col`` the weighted words
-    of an item stand for its answer. Words that make up more than
-    ``common`` of the corpus, not counting copies of the item itself, carry no
-    weight, except the three rarest of each 16 words of an item. Items of fewer than ``fewest_words`` words, empty and null ones match
+    there, at least ``answer_share``). Without ``answer_col`` an item's rare
+    words and the three rarest of each 16 words stand for its answer. Words that make up
+    more than ``common`` of the corpus, not counting copies of the item itself,
+    carry no weight, except where an item would otherwise have fewer than three
+    pieces of 16 words with three weighted words. Items of fewer than ``fewest_words`` words, empty and null ones match
     nothing, nor do documents without text. Repeated rows are reported once
     each; other columns are ignored. ``block`` items are searched at a time.
     """
@@ -254,23 +306,21 @@ def find_benchmark_items(
             continue
         terms = np.unique(np.concatenate([lists[i] for i in chosen]))
         n, total = _counts(texts, terms)
-        keep = n <= common * total + 20
+        limit = common * total + 20
+        keep = n <= limit
         items = []
         for i in chosen:
-            own, times = np.unique(lists[i], return_counts=True)
-            term = np.searchsorted(terms, own)
-            copies = (n[term] / times).min()  # no more whole copies than its rarest word allows
-            chosen_terms = [term[n[term] - copies * times <= common * total + 20]]
-            for a in range(0, len(lists[i]), STRETCH // 2):
-                piece = np.unique(np.searchsorted(terms, lists[i][a : a + STRETCH]))
-                chosen_terms.append(piece[np.argsort(n[piece], kind="stable")[:3]])
-            weighted = np.unique(np.concatenate(chosen_terms))
-            keep[weighted] = True
-            wanted = answers[i] if answer_col else terms[weighted]
-            places: dict[int, int] = {}
-            for k, w in enumerate(lists[i].tolist()):
-                places[w] = places.get(w, 0) | 1 << k
-            items.append(_Item(rows[i].name, lists[i], places, frozenset(wanted.tolist())))
+            term = np.searchsorted(terms, lists[i])
+            own, times = np.unique(term, return_counts=True)
+            copies = (n[own] / times).min()  # no more whole copies than its rarest word allows
+            rare = own[n[own] - copies * times <= limit]
+            keep[rare] = True
+            rarest = _rarest_of_pieces(term, n)
+            full = sum(keep[p].all() for p in rarest)
+            for piece in [p for p in rarest if not keep[p].all()][: max(0, _DENSE_PIECES - full)]:
+                keep[piece] = True
+            wanted = answers[i] if answer_col else terms[np.concatenate([rare, *rarest])]
+            items.append(_Item(rows[i].name, lists[i], frozenset(wanted.tolist())))
         terms, weights = terms[keep], np.log((total + 2) / (n[keep] + 1))
         probe = np.random.default_rng(seed).normal(size=(len(terms), min(width, len(terms)))).astype(np.float32)
         sketch = _sketch(texts, terms, probe)
@@ -291,6 +341,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = stored(find_benchmark_items(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item, with all their columns.
+
+    Documents are told apart by a 64-bit hash of their text, since the text
+    alone decides: rows without ``doc_id`` and rows that share one are judged
+    each by itself.
+    """
+    text = F.xxhash64(docs["text"].cast("string"))
+    found = find_benchmark_items(docs.select(text.alias("doc_id"), "text"), benchmark)
+    leaked = stored(found.select(F.col("doc_id").alias("text_hash")).distinct(), "leaks")
+    return docs.join(leaked, text == leaked.text_hash, "left_anti")

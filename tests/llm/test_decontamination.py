@@ -67,3 +67,13 @@ def test_reworded_items(spark):
     left = drop_leaked_documents(docs, benchmark)
     assert left.columns == docs.columns and left.count() == len(rows) - len({d for d, _ in got})
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0 == find_benchmark_items(docs.limit(0), benchmark).count()
+
+
+def test_documents_are_judged_one_by_one_without_ids(spark):
+    r = random.Random(8)
+    text = lambda n: " ".join("".join(r.choices("abcdefghij", k=5)) for _ in range(n))
+    item = text(30)
+    rows = [(None, text(80)), (None, f"{text(40)} {item} {text(9)}"), (3, item), (3, text(60)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = drop_leaked_documents(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert sorted(left.collect(), key=str) == sorted([docs.collect()[k] for k in (0, 3, 4)], key=str)

@@ -28,9 +28,6 @@ from tarmac.llm.words import keyed_texts, slices, split_words
 #: Words of half a passage; a passage is two of these, so that any run of this many words lies in one.
 STRETCH = 16
 
-#: Pieces of an item that hold three weighted words at least, so that its copies are found by any of them.
-_DENSE_PIECES = 3
-
 #: Weighted words whose vectors a task holds at a time.
 _WORDS_AT_ONCE = 20_000
 
@@ -288,8 +285,8 @@ def find_benchmark_items(
     there, at least ``answer_share``). Without ``answer_col`` an item's rare
     words and the three rarest of each 16 words stand for its answer. Words that make up
     more than ``common`` of the corpus, not counting copies of the item itself,
-    carry no weight, except where an item would otherwise have fewer than three
-    pieces of 16 words with three weighted words. Items of fewer than ``fewest_words`` words, empty and null ones match
+    carry no weight, except the rarest three of 16 words in an item that would
+    otherwise have no three weighted words close together. Items of fewer than ``fewest_words`` words, empty and null ones match
     nothing, nor do documents without text. Repeated rows are reported once
     each; other columns are ignored. ``block`` items are searched at a time.
     """
@@ -316,9 +313,8 @@ def find_benchmark_items(
             rare = own[n[own] - copies * times <= limit]
             keep[rare] = True
             rarest = _rarest_of_pieces(term, n)
-            full = sum(keep[p].all() for p in rarest)
-            for piece in [p for p in rarest if not keep[p].all()][: max(0, _DENSE_PIECES - full)]:
-                keep[piece] = True
+            if not any(keep[p].all() for p in rarest):
+                keep[rarest[0]] = True
             wanted = answers[i] if answer_col else terms[np.concatenate([rare, *rarest])]
             items.append(_Item(rows[i].name, lists[i], frozenset(wanted.tolist())))
         terms, weights = terms[keep], np.log((total + 2) / (n[keep] + 1))

@@ -54,14 +54,15 @@ def _digits(text: str) -> str:
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns, kind by kind, each from left to right."""
     out: list[Span] = []
-    end, at = 0, text.find("@")
+    end, low, at = 0, 0, text.find("@")
     while at >= 0:
-        start = len(text[end:at].rstrip(_LOCAL)) + end
+        start = len(text[low:at].rstrip(_LOCAL)) + low
         domain = _DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             end = domain.end()
             out.append(("email", start, end))
-        at = text.find("@", max(at + 1, end))
+        low = max(at + 1, end)  # no local part reaches beyond an at-sign
+        at = text.find("@", low)
     out += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn(d):
@@ -70,11 +71,12 @@ def pattern_spans(text: str) -> list[Span]:
     return out
 
 
-_EDGE = "\"'.,;:!?[]{}<>|%&*$#="
+_EDGE = "\"'.,;:!?[]{}<>|%&*$#= \t\n\x0b\x0c\r"
 _MAIL = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+")
 _SPOKEN = re.compile(r"[\w.%+-]+ [\[(]?at[\])]? [\w-]+(?: [\[(]?dot[\])]? \w+)+", re.I)
 _NUMBER = re.compile(r"[+(]?[\d() ./-]+")
 _GROUPS = re.compile(r"(?:\+?\d{1,3}[ .-])?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}")
+_FOUR_BYTES = re.compile(r"(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.|$)){4}(?<!\.)")
 _QUADS = re.compile(r"\d{4}([ -]?)\d{4}(?:\1\d{4}){1,2}(?:\1\d{1,3})?")
 _DATE = re.compile(r"\d{4}-\d\d-\d\d|\d{1,2}[./]\d{1,2}[./]\d{2,4}")
 _KEY = re.compile(r"(?=[^\d]*\d)(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/=-]{20,}")
@@ -85,6 +87,8 @@ _BEFORE = (
     re.compile(r"card|visa|mastercard|amex|credit", re.I),
 )
 FEATURES = 24
+#: Features of which an e-mail address has at least one: an at-sign, or the form of a spelled-out address.
+_ADDRESS = (3, 5)
 
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
@@ -102,11 +106,10 @@ def _span_features(text: str, before: str, words: int) -> list[float]:
     d = _digits(text)
     n = len(d)
     plain = _NUMBER.fullmatch(text) is not None and n > 0
-    parts = text.split(".")
     flags = [
         True, words == 1, words > 3, "@" in text, _MAIL.fullmatch(text) is not None, _SPOKEN.fullmatch(text) is not None,
         n == 0, 0 < n < 7, 7 <= n < 9, 9 <= n < 13, 13 <= n < 20, n >= 20,
-        13 <= n < 20 and plain and luhn(d), len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts),
+        13 <= n < 20 and plain and luhn(d), _FOUR_BYTES.fullmatch(text) is not None,
         plain, text[:1] in "+(", _GROUPS.fullmatch(text) is not None, _QUADS.fullmatch(text) is not None,
         _DATE.fullmatch(text) is not None, _KEY.fullmatch(text) is not None, not plain and "@" not in text and words > 1,
         *(p.search(before) is not None for p in _BEFORE),
@@ -123,8 +126,10 @@ class SpanField:
 
     def scores(self, text: str, words: list[tuple[int, int]]) -> np.ndarray:
         """Score of every candidate by first word, number of words less one, and label."""
-        out = features(text, words) @ self.weights
+        known = features(text, words)
+        out = known @ self.weights
         out[:, 1:, 0] = -np.inf
+        out[..., 1][known[..., _ADDRESS].sum(axis=-1) == 0] = -np.inf
         for i in range(len(words)):
             for k in range(LONGEST):
                 if i + k >= len(words) or k and words[i + k][1] - words[i][0] > WIDEST:
@@ -187,14 +192,14 @@ def _example(r: random.Random) -> tuple[str, list[tuple[int, int]], list[tuple[i
         lambda: r.choice([f"+{r.randint(1, 99)} ({digits(3)}) {digits(3)}-{digits(4)}", f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(7)}"]),
         lambda: "".join(r.choices("0123456789abcdef", k=r.choice([32, 40, 64]))),
     ]
-    harmless = [lambda: digits(r.randint(1, 6)), unlucky, lambda: f"{digits(2)}.{digits(2)}", lambda: f"20{digits(2)}-0{r.randint(1, 9)}-1{r.randint(0, 9)}", lambda: digits(9), lambda: f"{digits(1)}.{digits(1)}.{digits(1)}", lambda: f"@{word()}"]
+    harmless = [lambda: digits(r.randint(1, 6)), unlucky, lambda: f"{digits(2)}.{digits(2)}", lambda: f"20{digits(2)}-0{r.randint(1, 9)}-1{r.randint(0, 9)}", lambda: digits(9), lambda: f"{digits(1)}.{digits(1)}.{digits(1)}", lambda: f"@{word()}", lambda: f"{word()} | {word()}"]
     cues = {3: ["card", "visa:"], 4: ["phone", "call", "tel."], 5: ['token =', "key:", "password"]}
     parts, gold = [], []
     for _ in range(r.randint(2, 5)):
         parts += [word() for _ in range(r.randint(0, 3))]
         kind = r.randint(0, 5)
         if not kind:
-            parts.append(r.choice(harmless)() + r.choice(["", ".", ",", "!!"]))
+            parts += (r.choice(harmless)() + r.choice(["", ".", ",", "!!"])).split(" ")
             continue
         if kind == 5 or r.random() < 0.3:
             parts += r.choice(cues.get(kind, ["see"])).split()

@@ -2,12 +2,15 @@
 
 import random
 import re
+import time
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarmac.llm.personal_data import _example, find_personal_data, luhn, model_spans, pattern_spans, train_span_field
+from tarmac.llm.personal_data import LONGEST, _example, find_personal_data, luhn, model_spans, pattern_spans, train_span_field
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +61,53 @@ def test_long_secrets(field):
     assert [(k, text[a:b]) for k, a, b in model_spans(text, field)] == [("secret", key)]
 
 
+def test_best_division_of_short_lines(field):
+    r = random.Random(12)
+    for _ in range(60):
+        text, words, _ = _example(r)
+        words = words[:4]
+        score, n = field.scores(text, words), len(words)
+
+        def worth(spans):
+            labels = {a: (b, label) for a, b, label in spans}
+            total, i, last = 0.0, 0, 0
+            while i < n:
+                end, label = labels.get(i, (i + 1, 0))
+                total += field.moves[last, label] + score[i, end - i - 1, label]
+                i, last = end, label
+            return total
+
+        ways = []
+        for cuts in product([False, True], repeat=n - 1):
+            edges = [0, *(i + 1 for i, cut in enumerate(cuts) if cut), n]
+            parts = [(a, b) for a, b in zip(edges, edges[1:]) if b - a <= LONGEST]
+            for labels in product(range(len(field.moves)), repeat=len(parts)):
+                if all(label or b - a == 1 for (a, b), label in zip(parts, labels)):
+                    ways.append(worth([(a, b, label) for (a, b), label in zip(parts, labels) if label]))
+        assert worth(field.best(text, words)) == pytest.approx(np.max(ways))
+
+
+def test_digits_of_other_scripts(field):
+    for text in ("see 1.2.3.\u00b2", "call \u0661\u0662\u0663.1.2.3 now", "\u00b2\u00b2 7 \u2460.\u2461.\u2462.\u2463"):
+        assert pattern_spans(text) == plain_spans(text)
+        model_spans(text, field)
+
+
+def test_plain_words_are_no_addresses(field):
+    r = random.Random(4)
+    word = lambda: "".join(r.choices("abcdefghijklmnoprstuvwz", k=r.randint(1, 9)))
+    for _ in range(300):
+        text = " ".join(r.choice([word(), word(), "|", str(r.randint(0, 99)), "at", f"{word()}."]) for _ in range(30))
+        for kind, a, b in model_spans(text, field):
+            assert text[a:b] == text[a:b].strip() and (kind != "email" or " at " in text[a:b])
+
+
+def test_many_at_signs_take_linear_time():
+    began = time.process_time()
+    assert pattern_spans("@" * 400_000 + " a@b.de") == [("email", 400_001, 400_007)]
+    assert time.process_time() - began < 5
+
+
 def test_documents(spark, field):
     texts = ["", None, "é a.b@c.de, +1 (212) 555-0134 (212) 555-0199", "7" * 300_000 + " " + "a" * 300_000 + "@", "1 " * 20_000]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, spans string")

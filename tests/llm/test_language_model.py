@@ -44,7 +44,7 @@ def test_states_do_not_depend_on_lanes():
     for a, b in zip(edges, edges[1:]):
         state = np.zeros((1, 8), np.float32)
         for i in range(a, b):
-            state = net.step(net.inputs[x[i : i + 1]], state)[0]
+            state = net.step(net.read(x[i : i + 1], np.array([len(net.before) - 1])), state)[0]
             assert got[i] == pytest.approx(net.log_classes(state)[0, y[i]], abs=1e-4)
 
 

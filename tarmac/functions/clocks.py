@@ -101,3 +101,13 @@ def day_part(clock) -> Column:
     other time, and every invalid or null clock, is Night.
     """
     return day_part_of_minutes(clock_minutes(clock))
+
+
+def flight_date(year, month, day) -> Column:
+    """The date of unpadded date parts, or null where they name no real day."""
+    parts = [as_col(c) for c in (year, month, day)]
+    digits = F.lit(True)
+    for p in parts:
+        digits = digits & p.rlike(_CLOCK_PATTERN)
+    text = F.concat_ws("-", F.lpad(parts[0], 4, "0"), *[F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts[1:]])
+    return F.when(digits, F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))

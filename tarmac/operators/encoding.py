@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.profiling import value_counts
 
+#: The encoder's vector before its division by the row's sum.
+PLAIN_FEATURES = "__features"
+
 
 def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, value, idx, n)``: categories numbered by count desc, value asc, from 0.
@@ -144,8 +147,8 @@ def encoder_model(layout: FittedLayout, output_col: str = "normFeatures", normal
     if not normalize:
         assembler = VectorAssembler(inputCols=list(layout.numeric) + vec_cols, outputCol=output_col)
         return PipelineModel(stages=[indexer, clamp, onehot, assembler])
-    assembler = VectorAssembler(inputCols=list(layout.numeric) + vec_cols, outputCol="__features")
-    normalizer = Normalizer(inputCol="__features", outputCol=output_col, p=1.0)
+    assembler = VectorAssembler(inputCols=list(layout.numeric) + vec_cols, outputCol=PLAIN_FEATURES)
+    normalizer = Normalizer(inputCol=PLAIN_FEATURES, outputCol=output_col, p=1.0)
     return PipelineModel(stages=[indexer, clamp, onehot, assembler, normalizer])
 
 

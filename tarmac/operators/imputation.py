@@ -38,7 +38,8 @@ def truncated_mean_fills(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return row.select(F.explode(F.array(*stacked)).alias("s")).select("s.*")
 
 
-def _text_fills(counts: DataFrame, strategy: str) -> DataFrame:
+def fills_of_counts(counts: DataFrame, strategy: str = "mode") -> DataFrame:
+    """As :func:`text_fills`, from ``column, value, n`` instead of rows; a value may occur once only."""
     non_null = F.col("value").isNotNull()
     if strategy == "mode":
         best = F.min(
@@ -61,7 +62,7 @@ def text_fills(df: DataFrame, cols: Sequence[str], strategy: str = "mode") -> Da
     point. ``'max'``: the greatest non-null value regardless of frequency. A
     column with no non-null value gets a null fill value.
     """
-    return _text_fills(value_counts(df, cols), strategy)
+    return fills_of_counts(value_counts(df, cols), strategy)
 
 
 def collect_fills(fills: DataFrame, numeric: Sequence[str] = ()) -> dict:

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows per (column, value); a null value is its own group.
+def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (column, value), for each group ``by`` other columns if given; a null value is its own group.
 
     The columns are unpivoted into ``(column, value)`` pairs as text and
     counted with a partial/final hash aggregate.
     """
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = as_text.unpivot([], list(cols), "column", "value")
-    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    as_text = df.select(*by, *[F.col(c).cast("string").alias(c) for c in cols])
+    long = as_text.unpivot(list(by), list(cols), "column", "value")
+    return long.groupBy(*by, "column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:

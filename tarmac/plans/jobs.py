@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import imputation, profiling, selection
 from tarmac.plans import features as fs
 from tarmac.plans import departures as dep
-from tarmac.plans import deliveries, ingest, monitoring, pipeline
+from tarmac.plans import aircraft, airports, backtest, delay_ranges, deliveries, delivery_profiles, ingest, monitoring, pipeline
 from tarmac.plans import modelling_table as mt
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS
 from tarmac.plans.models import split_table
@@ -254,6 +254,14 @@ def late_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_record_reconciliation(delivered, new_work_dir(spark, "late-records"))
 
 
+def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the flight history just after each delivered file, kept up to date without reading it again."""
+    work = new_work_dir(spark, "delivery-profiles")
+    delivery_profiles.start_profile(flights(spark, data_dir), work)
+    lines = flight_files(spark, data_dir)
+    return delivery_profiles.add_delivery(ingest.ingest_flight_files(lines), lines, work)
+
+
 # ---------------------------------------------------------------- features and models
 # The model reports share one stored set of fitted inputs and finished runs
 # per data folder, so asking for a second report resumes
@@ -261,7 +269,7 @@ def late_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Part of every shared folder's name; raise it when stored tables change their meaning.
-STORE_VERSION = 3
+STORE_VERSION = 4
 
 # Tables whose files key each shared work folder.
 _INPUTS = {
@@ -437,7 +445,7 @@ def delay_model(spark: SparkSession, data_dir: str):
     """The arrival-delay model fitted on the flight history, stored for reuse."""
     path = os.path.join(_model_work(spark, data_dir), "departure-model")
     inputs = model_inputs(spark, data_dir)
-    return dep.load_or_fit_delay_model(inputs.modelling, inputs.space, path, encoded=inputs.encoded)
+    return dep.load_or_fit_delay_model(inputs.modelling, inputs.space, path)
 
 
 def score_departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,6 +476,40 @@ def original_job_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.original_job_leaderboard(typed.drop("file_name", "line_no"), work)
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the delay model on each month of the flight history, trained on all earlier months."""
+    return backtest.monthly_backtest(clean(spark, data_dir), os.path.join(_model_work(spark, data_dir), "backtest"))
+
+
+def departure_delay_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate of each departure's arrival delay with a range that holds it nine times in ten.
+
+    How often the ranges held on flights kept aside is stored beside the model, in ``ranges/coverage``.
+    """
+    calibrated = delay_ranges.calibrate(clean(spark, data_dir), os.path.join(_model_work(spark, data_dir), "ranges"))
+    return calibrated.ranges(dep.prepare_departure_features(departures(spark, data_dir), calibrated.fills))
+
+
+def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of flights of every aircraft, with missing legs and delays passed on."""
+    return aircraft.aircraft_rotations(clean(spark, data_dir))
+
+
+def inbound_aircraft_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival delay last reported for each departure's aircraft before take-off."""
+    return aircraft.inbound_aircraft_delay(departures(spark, data_dir), read_table(spark, data_dir, "arrivals"))
+
+
+def airport_delay_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of a steady mean departure delay at each airport."""
+    return airports.airport_delay_shifts(clean(spark, data_dir))
+
+
+def delay_spreading_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports scored by the delay they pass on through the route network."""
+    return airports.delay_spreading_airports(clean(spark, data_dir))
+
+
 def delay_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named feature importances of the model that scores departures."""
     return dep.feature_importance(delay_model(spark, data_dir), feature_space(spark, data_dir))
@@ -498,7 +540,7 @@ def retrain_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for name, (rows, work) in sets.items():
         inputs = pipeline.model_inputs(rows, work)
-        model = dep.load_or_fit_delay_model(inputs.modelling, inputs.space, os.path.join(work, "departure-model"), encoded=inputs.encoded)
+        model = dep.load_or_fit_delay_model(inputs.modelling, inputs.space, os.path.join(work, "departure-model"))
         prepared = dep.prepare_departure_features(departures(spark, data_dir), pipeline.history_fills(rows, work))
         accuracy = monitoring.score_accuracy(dep.score(prepared, model), prepared, read_table(spark, data_dir, "arrivals"))
         trained = F.lit(inputs.modelling.count()).cast("long")

@@ -20,9 +20,10 @@ table instead of recomputing the shuffle behind the duplicate removal.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import clocks
@@ -97,16 +98,20 @@ def duplicate_flight_records(flights: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- derivation
 
 
-def derive_features(clean: DataFrame) -> DataFrame:
-    """Weekday name, date key and departure day part; the twelve modelling columns, nulls kept."""
-    derived = clean.withColumns(
+def derive_features(clean: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Weekday name, date key and departure day part; the twelve modelling columns, nulls kept.
+
+    ``keep`` adds further columns computed from the clean ones.
+    """
+    derived = clean.select("*", *keep).withColumns(
         {
             "DayOfWeek": clocks.weekday_name("DayOfWeek"),
             "DepTime": clocks.day_part("DepTime"),
             "Date": clocks.date_key("Year", "Month", "DayofMonth"),
         }
     )
-    return derived.drop(*DATE_PART_COLUMNS, *REDUNDANT_COLUMNS).select(*MODELLING_COLUMNS)
+    added = [c for c in derived.columns if c not in (*clean.columns, "Date")]
+    return derived.drop(*DATE_PART_COLUMNS, *REDUNDANT_COLUMNS).select(*MODELLING_COLUMNS, *added)
 
 
 def prefill_table(flights: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ restarted job resumes where it stopped and never refits finished runs.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from tarmac.operators import encoding, imputation, selection
 from tarmac.plans import features as fs
 from tarmac.plans import modelling_table as mt
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS, NUMERIC_FEATURES
+from tarmac.plans.ingest import read_flight_csv_files
 from tarmac.plans.models import ModelRuns, split_table
 from tarmac.workspace import completed_attempt, stage, stage_exists
 
@@ -149,6 +151,15 @@ def flight_delay_leaderboard(flights: DataFrame, work_dir: str) -> DataFrame:
     return stage(spark, out, lambda: inputs.runs.leaderboard().coalesce(1))
 
 
+def leaderboard_from_files(spark: SparkSession, paths: Sequence[str], work_dir: str) -> DataFrame:
+    """The whole job from delivered CSV files, plain or BZ2 and in any number, to the ten-row leaderboard.
+
+    The typed records are stored first, so a restarted job parses nothing twice.
+    """
+    typed = stage(spark, os.path.join(work_dir, "typed"), lambda: read_flight_csv_files(spark, list(paths)))
+    return flight_delay_leaderboard(typed.drop("file_name", "line_no"), work_dir)
+
+
 def split_counts(encoded: DataFrame) -> DataFrame:
     """Rows per side of the split."""
     return encoded.groupBy("split").agg(F.count(F.lit(1)).cast("long").alias("rows"))

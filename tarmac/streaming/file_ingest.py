@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.plans.ingest import read_flight_csv_files
+from tarmac.plans.ingest import INGEST_FLIGHT_FILES_SQL, read_flight_csv_files
 from tarmac.streaming.departures import LATEST_FILE
 from tarmac.workspace import completed_children, write_attempt
 
@@ -54,12 +54,51 @@ def start_ingest(
     return writer.start()
 
 
+def _pieces(spark: SparkSession, output: str) -> tuple[str | None, list[str]]:
+    """The newest compacted table, if any, and the batches that came after it."""
+    done = {os.path.basename(os.path.dirname(path)): path for path in completed_children(spark, output)}
+    compacted = max((name for name in done if name.startswith("compacted-")), default=None)
+    covered = "" if compacted is None else compacted.replace("compacted-", "batch-")
+    return done.get(compacted), [path for name, path in sorted(done.items()) if name.startswith("batch-") and name > covered]
+
+
 def ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The typed table written so far: one completed attempt per batch."""
+    """The typed table written so far: the newest compacted table and one completed attempt per later batch."""
     from tarmac.plans.flight_schema import FLIGHT_SCHEMA
 
-    done = completed_children(spark, output)
+    compacted, batches = _pieces(spark, output)
+    done = batches if compacted is None else [compacted, *batches]
     if not done:
         keys = "file_name string, line_no long, "
         return spark.createDataFrame([], keys + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLIGHT_SCHEMA))
     return spark.read.parquet(*done)
+
+
+def compact(spark: SparkSession, output: str, rows_per_file: int = 5_000_000) -> bool:
+    """Rewrite the typed table as few files ordered by flight month; returns whether there was anything to do.
+
+    The new table is named after the last batch it holds. Readers turn to it
+    once it is complete, and take only later batches beside it, so they never
+    see a record twice or miss one, and ingestion goes on meanwhile. An
+    interrupted run leaves an incomplete folder that readers pass over. The
+    replaced pieces stay where they are; remove them when no reader that
+    started earlier is left.
+    """
+    _, batches = _pieces(spark, output)
+    if not batches:
+        return False
+    last = os.path.basename(os.path.dirname(batches[-1]))
+    rows = ingested(spark, output)
+    order = [F.lpad("Year", 4, "0"), F.lpad("Month", 2, "0"), "file_name", "line_no"]
+    laid_out = rows.repartitionByRange(max(1, -(-rows.count() // rows_per_file)), *order).sortWithinPartitions(*order)
+    write_attempt(laid_out, os.path.join(output, last.replace("batch-", "compacted-")))
+    return True
+
+
+def records_per_month(typed: DataFrame) -> DataFrame:
+    """Records and files per flight month, as typed in the records."""
+    return typed.groupBy("Year", "Month").agg(F.count("*").alias("rows"), F.count_distinct("file_name").alias("files"))
+
+
+#: Records and files per flight month of the delivered lines, for comparison.
+RECORDS_PER_MONTH_SQL = f"SELECT Year, Month, count(*) AS rows, count(DISTINCT file_name) AS files FROM ({INGEST_FLIGHT_FILES_SQL}) GROUP BY Year, Month"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import math
 import os
 import tempfile
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import modelling_table as mt
 from tarmac.plans import pipeline
-from tarmac.plans.flight_schema import FORBIDDEN_COLUMNS, LABEL
+from tarmac.plans.flight_schema import FLIGHT_COLUMNS, FORBIDDEN_COLUMNS, HEADER_LINE, LABEL
 from tarmac.plans.models import ALGORITHM_NAMES, RUNS, SELECTION_NAMES, ModelRuns
+from tarmac.workspace import completed_attempt
 from tests.conftest import data_dir
 
 
@@ -174,7 +176,7 @@ def test_departure_scores_are_repeatable(spark, inputs):
     prepared = dep.prepare_departure_features(
         spark.read.parquet(os.path.join(data_dir("sf0.001"), "departures.parquet")), fills
     )
-    first = dep.score(prepared, dep.fit_delay_model(got.modelling, got.space, encoded=got.encoded))
+    first = dep.score(prepared, dep.fit_delay_model(got.modelling, got.space))
     second = dep.score(prepared, dep.fit_delay_model(got.modelling, got.space))
     a = {r["dep_id"]: r["predicted_arr_delay"] for r in first.collect()}
     b = {r["dep_id"]: r["predicted_arr_delay"] for r in second.collect()}
@@ -216,3 +218,48 @@ def test_a_run_that_cannot_be_fitted_leaves_the_others(inputs, monkeypatch, tmp_
     if got.space.selections["fwe"]:
         with pytest.raises(models.GlrTooWide):
             runs.glm_regression_fwe()
+
+
+def test_glm_predictions_equal_a_ridge_solution(inputs):
+    got, _ = inputs
+    train, test = got.runs.data("fwe")
+    side = lambda rows: tuple(map(np.array, zip(*((r.x, float(r[LABEL])) for r in rows.select(vector_to_array("features").alias("x"), LABEL).collect()))))
+    (x, y), (x_test, y_test) = side(train), side(test)
+    reg = float(next(r.value for r in got.runs.best_params().collect() if (r.algorithm, r.param) == ("glr", "regParam")))
+    spread = np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
+    z = (x - x.mean(axis=0)) / spread
+    weights = np.linalg.solve(z.T @ z / len(z) + reg * np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(z))
+    want = (x_test - x.mean(axis=0)) / spread @ weights + y.mean()
+    rows = got.runs.predictions([("glr", "fwe")]).collect()
+    assert sorted(r.prediction for r in rows) == pytest.approx(sorted(want), abs=1e-5)
+    assert sorted(r[LABEL] for r in rows) == sorted(y_test)
+
+
+def test_winning_parameters(inputs):
+    got, _ = inputs
+    rows = {}
+    for r in got.runs.best_params().collect():
+        rows.setdefault((r.algorithm, r.selection), {})[r.param] = r.value
+    assert set(rows) == set(RUNS)
+    tree = {"maxDepth": "5", "maxBins": "32"}
+    for (algorithm, _), found in rows.items():
+        if algorithm in ("lr", "glr"):
+            assert found.pop("regParam") in ("0.1", "0.01")
+        if algorithm == "lr":
+            assert found.pop("elasticNetParam") in ("1", "1.0", "0.8", "0.5")
+        assert found == {"lr": {"maxIter": "10"}, "glr": {"maxIter": "10", "family": "gaussian", "link": "identity"}, "dt": tree, "rf": tree | {"numTrees": "20"}}[algorithm]
+
+
+def test_leaderboard_from_plain_and_compressed_files(spark, tmp_path):
+    flights = spark.read.parquet(os.path.join(data_dir("sf0.001"), "flights.parquet")).select(*FLIGHT_COLUMNS)
+    line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("NA")) for c in FLIGHT_COLUMNS])
+    lines = [r[0] for r in flights.select(line).collect()]
+    plain, packed = tmp_path / "2021.csv", tmp_path / "2022.csv.bz2"
+    plain.write_text("\n".join([HEADER_LINE, *lines[::2]]) + "\n")
+    packed.write_bytes(bz2.compress(("\n".join([HEADER_LINE, *lines[1::2]]) + "\n").encode()))
+    board = pipeline.leaderboard_from_files(spark, [str(plain), str(packed)], str(tmp_path / "work"))
+    assert board.columns == ["Algorithm", "RMSE", "R2"] and board.count() == 10
+    kept = spark.read.parquet(completed_attempt(spark, str(tmp_path / "work" / "typed")))
+    assert kept.count() == len(lines)
+    again = pipeline.leaderboard_from_files(spark, [str(plain), str(packed)], str(tmp_path / "work"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, board.collect()))

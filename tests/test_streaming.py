@@ -51,3 +51,26 @@ def test_file_ingest_resumes_without_loss_or_repeats(spark):
     assert got.columns == ["file_name", "line_no", *FLIGHT_COLUMNS]
     bad = got.where("file_name = 'm2/b.csv' AND line_no = 1").collect()[0]
     assert bad["ActualElapsedTime"] is None and bad["CRSElapsedTime"] == 145
+
+
+def test_compaction_between_and_after_deliveries(spark):
+    work = tempfile.mkdtemp(prefix="tarmac-compact-")
+    landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+    # Made-up flight records of several months.
+    row = "2022,{},3,1,930,925,1200,1150,AA,12,N1,150,145,120,10,5,ORD,DEN,900,5,20,0,NA,0,NA,NA,NA,NA,NA"
+    assert not file_ingest.compact(spark, out)
+    t0 = time.time() - 100
+    keys = lambda: sorted((r["file_name"], r["line_no"]) for r in file_ingest.ingested(spark, out).collect())
+    for k in range(4):
+        _write(os.path.join(landing, f"{k}.csv"), [HEADER_LINE, row.format(12 - k), row.format(k), row.format(k)], t0 + k)
+        file_ingest.start_ingest(spark, landing, out, ckpt).awaitTermination()
+        before = keys()
+        assert len(before) == 3 * (k + 1)
+        if k % 2:
+            os.makedirs(os.path.join(out, "compacted-999999999999", "attempt-stopped"))  # a run that was interrupted
+            assert file_ingest.compact(spark, out) and keys() == before
+            assert not file_ingest.compact(spark, out)
+            os.rename(os.path.join(out, "compacted-999999999999"), os.path.join(work, f"stopped-{k}"))
+    assert len(file_ingest.ingested(spark, out).inputFiles()) == 1
+    months = {r["Month"]: (r["rows"], r["files"]) for r in file_ingest.records_per_month(file_ingest.ingested(spark, out)).collect()}
+    assert months == {"0": (2, 1), "1": (2, 1), "2": (2, 1), "3": (2, 1), "9": (1, 1), "10": (1, 1), "11": (1, 1), "12": (1, 1)}

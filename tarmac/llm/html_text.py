@@ -6,6 +6,8 @@ side bars, notices, adverts, forms or reader comments are clutter; long blocks
 with few links and running text (a fair share of stop words) are content. Short
 or unclear blocks then take the label of the nearest decided block of their
 section; a section without any decided block is content if it is an article.
+A form, or a division with such a name, that holds most of the page's running
+text is a wrapper around the page and no clutter itself.
 On a page with neither an article nor running text in a language of the stop
 words, length and links alone decide.
 """
@@ -13,6 +15,7 @@ words, length and links alone decide.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -40,11 +43,14 @@ HIDDEN_TAGS = frozenset("head script style noscript template textarea select but
 CLUTTER_TAGS = frozenset("nav footer aside form header menu dialog".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Names that say what a page has or lacks, such as has-sidebar or no-comments, are left out.
 CLUTTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
+    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)(?<!\bwithout)[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Names whose elements are clutter even where they hold more text than the article.
+FOREIGN_NAMES = re.compile(r"comment|disqus|repl(?:y|ies)|cookie|consent|popup|related|newsletter", re.I)
 CLUTTER_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 
 _TOKEN = re.compile(
@@ -62,35 +68,44 @@ _NAMES = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"
 
 @dataclass
 class Block:
-    """Text between two block-level tags."""
+    """Text between two block-level tags; ``inside`` numbers the wrappers it lies in that may be clutter."""
 
     section: int
     clutter: bool
+    inside: tuple[int, ...] = ()
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _is_clutter(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in CLUTTER_TAGS and not (tag == "header" and in_article):
-        return True
+def _clutter(tag: str, attributes: str, in_article: bool) -> str:
+    """``yes``, ``no``, or ``maybe`` for an element that is clutter unless the page lies in it."""
+    found = "no"
+    if tag == "form":
+        found = "maybe"
+    elif tag in CLUTTER_TAGS and not (tag == "header" and in_article):
+        return "yes"
     for name, *values in _NAMES.findall(attributes) if attributes else ():
         value, name = next((v for v in values if v), ""), name.lower()
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return "yes"
         if name == "role" and value.lower() in CLUTTER_ROLES:
-            return True
+            if value.lower() != "form":
+                return "yes"
+            found = "maybe"
         if name in ("class", "id") and tag not in ("html", "body", "article", "main") and CLUTTER_NAMES.search(value):
-            return True
-    return False
+            if tag not in ("div", "section", "form", "td") or FOREIGN_NAMES.search(value):
+                return "yes"
+            found = "maybe"
+    return found
 
 
 def page_blocks(html: str) -> tuple[list[Block], set[int]]:
     """The blocks of a page in order, and the numbers of the sections that are articles."""
-    stack: list[tuple[str, bool, bool, int]] = []  # tag, hidden, clutter, section
-    blocks, articles, sections, links = [Block(0, False)], set(), 0, 0
+    stack: list[tuple[str, bool, bool, int, tuple[int, ...]]] = []  # tag, hidden, clutter, section, wrappers
+    blocks, articles, sections, links, wrappers = [Block(0, False)], set(), 0, 0, 0
     for token in _TOKEN.finditer(html):
         tag = token["tag"]
-        hidden, clutter, section = (stack[-1][1], stack[-1][2], stack[-1][3]) if stack else (False, False, 0)
+        hidden, clutter, section, inside = stack[-1][1:] if stack else (False, False, 0, ())
         if tag is None:
             part = token[0]
             if part[0] == "<" and len(part) > 1 or hidden:
@@ -113,23 +128,46 @@ def page_blocks(html: str) -> tuple[list[Block], set[int]]:
         elif tag not in VOID_TAGS and tag not in ("p", "li", "a", "b", "i", "em", "strong", "span") or _NAMES.search(token["attr"]) and tag not in VOID_TAGS:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 stack.pop()
-                hidden, clutter, section = stack[-1][1:] if stack else (False, False, 0)
+                hidden, clutter, section, inside = stack[-1][1:] if stack else (False, False, 0, ())
             if tag in ARTICLE_TAGS:
                 sections += 1
                 section = sections
                 articles.add(section)
-            clutter = clutter or _is_clutter(tag, token["attr"], section in articles)
-            stack.append((tag, hidden or tag in HIDDEN_TAGS, clutter, section))
+            found = _clutter(tag, token["attr"], section in articles)
+            if found == "maybe" and section not in articles and len(inside) < 8:  # what lies deeper is no wrapper of the page
+                wrappers += 1
+                inside = (*inside, wrappers)
+            clutter = clutter or found == "yes" or found == "maybe" and wrappers not in inside
+            stack.append((tag, hidden or tag in HIDDEN_TAGS, clutter, section, inside))
         if tag in BLOCK_TAGS:
             links = 0
-            _, _, clutter, section = stack[-1] if stack else ("", False, False, 0)
+            _, _, clutter, section, inside = stack[-1] if stack else ("", False, False, 0, ())
             if blocks[-1].text:
-                blocks.append(Block(section, clutter))
+                blocks.append(Block(section, clutter, inside))
             else:
-                blocks[-1] = Block(section, clutter)
+                blocks[-1] = Block(section, clutter, inside)
+    _settle_wrappers(blocks, articles)
     return blocks, articles
 
 
+def _settle_wrappers(blocks: list[Block], articles: set[int], long_words: int = 12) -> None:
+    """Mark the blocks in forms and named divisions as clutter, unless these hold every article and most of the running text."""
+    if not any(b.inside for b in blocks):
+        return
+    total, held, articles_held, n_articles = 0, Counter(), Counter(), 0
+    for b in blocks:
+        text = "".join(b.text)
+        words = len(text.split()) + len(_UNSPACED.findall(text)) // 2
+        if not b.clutter and words >= long_words and 2 * b.linked <= len(text):
+            total += words
+            held.update(dict.fromkeys(b.inside, words))
+        if b.section in articles and words and not b.clutter:
+            n_articles += 1
+            articles_held.update(b.inside)
+    for b in blocks:
+        b.clutter = b.clutter or any(2 * held[k] <= total or articles_held[k] < n_articles for k in b.inside)
+
+
 def main_text(html: str, long_words: int = 12, stop_share: float = 0.15, link_share: float = 0.5) -> str:
     """The content blocks of a page, each with single spaces, joined by one space."""
     blocks, articles = page_blocks(html)

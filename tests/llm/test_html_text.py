@@ -33,6 +33,10 @@ CLUTTER = """<nav><a href="/">Home</a> the news</nav><header>Site of the day</he
         (f"<article>{LONG} a < b <script>var t='</p>';</script><style>p{{}}</style><!-- {LONG} --> end", f"{LONG} a < b end"),
         (f'<ul><li><a title="a > b" href=x>One of the links</a></li></ul><p>{LONG}</p>', LONG),
         (f"<article><p>{LONG}</p><div class='comment'>{LONG}</div></article>", LONG),
+        (f"<body><form action=/>{CLUTTER}<article><p>{LONG}</p></article>{CLUTTER}</form>", LONG),
+        (f"<body><form action=/>{CLUTTER}<div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG} {LONG}"),
+        *((f"<body><div class='{c}'>{CLUTTER}<div><p>{LONG}</p><p>{LONG}</p></div></div>", f"{LONG} {LONG}") for c in ("has-sidebar", "wide no-comments", "page with-sidebar", "sidebar-right")),
+        (f"<body><div class='sidebar'><p>{LONG}</p><p>{LONG}</p></div><article>Short.</article>", "Short."),
     ],
 )
 def test_pages(html, text):

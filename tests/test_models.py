@@ -145,7 +145,7 @@ def test_feature_importance_of_the_delay_model(spark, inputs):
     got, _ = inputs
     model = dep.fit_delay_model(got.modelling, got.space)
     imp = dep.feature_importance(model, got.space).collect()
-    assert {r["position"] for r in imp} == set(got.space.selections["fwe"])
+    assert {r["position"] for r in imp} == {0, 1, 2, *got.space.selections["fwe"]}
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, rel_tol=1e-9) or sum(r["importance"] for r in imp) == 0
 
 
@@ -228,7 +228,7 @@ def test_glm_predictions_equal_a_ridge_solution(inputs):
     reg = float(next(r.value for r in got.runs.best_params().collect() if (r.algorithm, r.param) == ("glr", "regParam")))
     spread = np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
     z = (x - x.mean(axis=0)) / spread
-    weights = np.linalg.solve(z.T @ z / len(z) + reg * np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(z))
+    weights = np.linalg.solve(z.T @ z / len(z) + reg / y.std() * np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(z))
     want = (x_test - x.mean(axis=0)) / spread @ weights + y.mean()
     rows = got.runs.predictions([("glr", "fwe")]).collect()
     assert sorted(r.prediction for r in rows) == pytest.approx(sorted(want), abs=1e-5)

@@ -81,30 +81,38 @@ def _word_hashes(column: pa.Array) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
 
-def _summed(parts: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int, width: int) -> np.ndarray:
-    """The sum of the tables (``rows`` by ``width``) that the tasks make of their rows; the executors add them up in blocks."""
-    kind, block = "block long, sums binary", 64
+def _summed(parts: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int, width: int, block: int = 4096) -> np.ndarray:
+    """The sum of the tables (``rows`` by ``width``) that the tasks make of their rows.
 
-    def packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["block", "sums"])
+    Tasks send only rows that hold something; the executors add them up in blocks.
+    """
+
+    def packed(number: int, part: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(part.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([at.astype("<i4").tobytes()]), pa.array([part[at].tobytes()])], ["block", "at", "sums"])
+
+    def add_to(part: np.ndarray, at: pa.Scalar, sums: pa.Scalar) -> None:
+        part[np.frombuffer(at.as_buffer(), "<i4")] += np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = table(batches).astype(np.float32)
-        for a in range(0, rows, 64 * block):
-            yield packed({b: own[b : b + block] for b in range(a, min(rows, a + 64 * block), block) if own[b : b + block].any()})
+        for a in range(0, rows, block):
+            if own[a : a + block].any():
+                yield packed(a // block, own[a : a + block])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for b, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[b] = np.frombuffer(data.as_buffer(), np.float32) + sums.get(b, np.float32(0))
-        yield packed(sums)
+            for number, at, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                add_to(sums.setdefault(number, np.zeros((block, width), np.float32)), at, part)
+        for number, part in sums.items():
+            yield packed(number, part)
 
-    out = np.zeros((rows, width), np.float32)
+    out, kind = np.zeros((-(-rows // block) * block, width), np.float32), "block long, at binary, sums binary"
     whole = parts.mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).toArrow()
-    for b, data in zip(whole["block"].to_pylist(), whole["sums"]):
-        out[b : b + block] = np.frombuffer(data.as_buffer(), np.float32).reshape(-1, width)
-    return out
+    for number, at, part in zip(whole["block"].to_pylist(), whole["at"], whole["sums"]):
+        add_to(out[number * block : (number + 1) * block], at, part)
+    return out[:rows]
 
 
 def _numbers(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -483,12 +491,15 @@ def _train_round(model: LanguageModel, steps: Steps, texts: DataFrame, rate: flo
 
 
 def train_language_model(
-    docs: DataFrame, frequent: int = 250_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, rounds: int = 4, rate: float = 0.004, seed: int = 0
+    docs: DataFrame, frequent: int = 250_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, rounds: int = 4, rate: float = 0.004, trainer_words: int = 4_000_000, seed: int = 0
 ) -> LanguageModel:
     """Learn word counts, word groups and the recurrent part from all ``docs``.
 
     The ``frequent`` most frequent words are sent to all executors. The
     documents are dealt to ``rounds`` by a hash of their id, and each serves once.
+    In a round, every task trains a copy of the network on ``trainer_words`` words
+    or more, so what is sent back follows from the words, not from how the input
+    is cut.
     """
     counts = stored(count_words(docs), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -518,8 +529,9 @@ def train_language_model(
     net = Recurrent.fresh(own + v.classes, hidden, v.classes, seed, WordTree.build(v.counts, v.word_class))
     model = LanguageModel(counts, v, net, own, int(tokens), int(types))
     steps = Steps(net)
+    trainers = max(1, int(tokens) // (rounds * trainer_words))
     for k in range(rounds):
-        _train_round(model, steps, texts.where(F.col("round") == k).select("words"), rate * (1 - 0.9 * k / rounds))
+        _train_round(model, steps, texts.where(F.col("round") == k).select("words").coalesce(trainers), rate * (1 - 0.9 * k / rounds))
     return model
 
 

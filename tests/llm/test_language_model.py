@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm.language_model import Recurrent, _class_scores, document_scores, score_texts, train_language_model
+from tarmac.llm.language_model import Recurrent, Steps, _class_scores, document_scores, score_texts, train_language_model, train_recurrent
 from tarmac.llm.tables import read_table
 
 
@@ -48,6 +48,29 @@ def test_states_do_not_depend_on_lanes():
             assert got[i] == pytest.approx(net.log_classes(state)[0, y[i]], abs=1e-4)
 
 
+def test_steps_follow_the_slope_of_the_loss():
+    r = np.random.default_rng(5)
+    net, edges = Recurrent.fresh(9, 8, 5, 1), np.array([0, 5, 20])
+    x, y, none = r.integers(0, 9, 20), r.integers(0, 5, 20), np.full(20, len(net.before) - 1)
+    loss = lambda: -float(_class_scores(net, edges, x, y, lanes=1, window=32).astype(float).mean())
+    slopes = []
+    for w in net.shared()[:4]:
+        slope = np.zeros_like(w)
+        for k in np.ndindex(w.shape):
+            was = w[k]
+            w[k] = was + 0.01
+            up = loss()
+            w[k] = was - 0.01
+            slope[k] = (up - loss()) / 0.02
+            w[k] = was
+        slopes.append(slope)
+    before = [w.copy() for w in net.shared()[:4]]
+    train_recurrent(net, Steps(net), edges, x, y, none, none, window=32, lanes=1, rate=1e-3)
+    for old, new, slope in zip(before, net.shared(), slopes):
+        clear = np.abs(slope) > 0.02 * np.abs(slope).max()
+        assert clear.any() and (np.sign(old - new)[clear] == np.sign(slope)[clear]).all()
+
+
 def test_words_of_one_class_depend_on_what_came_before(spark):
     r = np.random.default_rng(3)
     docs = spark.createDataFrame([(i, " ".join(r.choice(["a b", "c d"], 60))) for i in range(1500)], "doc_id long, text string")

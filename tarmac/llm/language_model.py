@@ -84,15 +84,19 @@ def _word_hashes(column: pa.Array) -> np.ndarray:
 def _summed(parts: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], rows: int, width: int, block: int = 4096) -> np.ndarray:
     """The sum of the tables (``rows`` by ``width``) that the tasks make of their rows.
 
-    Tasks send only rows that hold something; the executors add them up in blocks.
+    Tasks send only rows that hold something, in half precision beside each row's
+    largest value; the executors add them up in blocks.
     """
 
     def packed(number: int, part: np.ndarray) -> pa.RecordBatch:
         at = np.flatnonzero(part.any(axis=1))
-        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([at.astype("<i4").tobytes()]), pa.array([part[at].tobytes()])], ["block", "at", "sums"])
+        most = np.abs(part[at]).max(axis=1, keepdims=True)
+        columns = [at.astype("<i4"), most, (part[at] / most).astype(np.float16)]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([c.tobytes()]) for c in columns)], ["block", "at", "most", "sums"])
 
-    def add_to(part: np.ndarray, at: pa.Scalar, sums: pa.Scalar) -> None:
-        part[np.frombuffer(at.as_buffer(), "<i4")] += np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, width)
+    def add_to(part: np.ndarray, at: pa.Scalar, most: pa.Scalar, sums: pa.Scalar) -> None:
+        share = np.frombuffer(sums.as_buffer(), np.float16).reshape(-1, width)
+        part[np.frombuffer(at.as_buffer(), "<i4")] += share * np.frombuffer(most.as_buffer(), np.float32)[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = table(batches).astype(np.float32)
@@ -103,15 +107,15 @@ def _summed(parts: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.nda
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number, at, part in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                add_to(sums.setdefault(number, np.zeros((block, width), np.float32)), at, part)
+            for number, *part in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                add_to(sums.setdefault(number, np.zeros((block, width), np.float32)), *part)
         for number, part in sums.items():
             yield packed(number, part)
 
-    out, kind = np.zeros((-(-rows // block) * block, width), np.float32), "block long, at binary, sums binary"
+    out, kind = np.zeros((-(-rows // block) * block, width), np.float32), "block long, at binary, most binary, sums binary"
     whole = parts.mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).toArrow()
-    for number, at, part in zip(whole["block"].to_pylist(), whole["at"], whole["sums"]):
-        add_to(out[number * block : (number + 1) * block], at, part)
+    for number, *part in zip(whole["block"].to_pylist(), whole["at"], whole["most"], whole["sums"]):
+        add_to(out[number * block : (number + 1) * block], *part)
     return out[:rows]
 
 
@@ -266,6 +270,13 @@ class Recurrent:
             some(len(tree.first) - 1, width), none(len(tree.odds), width), tree,
         )
 
+    def __getstate__(self) -> dict:
+        """Rows of single words travel to the executors in half precision; there are very many of them."""
+        return self.__dict__ | {"before": self.before.astype(np.float16), "nodes": self.nodes.astype(np.float16)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, before=state["before"].astype(np.float32), nodes=state["nodes"].astype(np.float32))
+
     def shared(self) -> list[np.ndarray]:
         """The weights that every word trains; those of single words are ``before`` and ``nodes``."""
         return [self.inputs, self.turn, self.out, self.bias, self.lift, self.ask]
@@ -491,7 +502,7 @@ def _train_round(model: LanguageModel, steps: Steps, texts: DataFrame, rate: flo
 
 
 def train_language_model(
-    docs: DataFrame, frequent: int = 250_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, rounds: int = 4, rate: float = 0.004, trainer_words: int = 4_000_000, seed: int = 0
+    docs: DataFrame, frequent: int = 250_000, groups: int = 12, bins: int = 4, hidden: int = 32, own_inputs: int = 500, rounds: int = 4, rate: float = 0.004, trainer_words: int = 2_000_000, seed: int = 0
 ) -> LanguageModel:
     """Learn word counts, word groups and the recurrent part from all ``docs``.
 

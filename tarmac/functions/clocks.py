@@ -69,12 +69,6 @@ def clock_minutes(clock) -> Column:
     return F.when(valid, hours * 60 + minutes)
 
 
-def clock_is_valid(clock) -> Column:
-    """True for a valid clock, false for any other non-null text, null for null."""
-    c = as_col(clock)
-    return F.when(c.isNotNull(), clock_minutes(c).isNotNull())
-
-
 def clock_hhmm(clock) -> Column:
     """A valid clock rendered as ``HH:mm``; invalid or null clocks give null."""
     padded = _padded(clock)

@@ -41,8 +41,3 @@ def repeated_records(df: DataFrame, copies_col: str = "copies") -> DataFrame:
         .agg(F.count(F.lit(1)).alias(copies_col))
         .where(F.col(copies_col) >= 2)
     )
-
-
-def stack_rows(df: DataFrame, names: Sequence[str], key: str, value: str) -> DataFrame:
-    """Turn a one-row DataFrame of same-typed columns into (key, value) rows."""
-    return df.unpivot([], list(names), key, value)

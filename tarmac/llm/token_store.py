@@ -23,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs as files
@@ -43,9 +44,11 @@ class TextEncoder:
 
     A byte-level tokenizer never joins a space with the character before it,
     unless both are white space and white space or the end follows. So other
-    texts can be cut before every space and encoded word by word. Texts with
-    such runs or with the tokenizer's special strings, and all texts of other
-    kinds of tokenizers, are encoded whole. At most ``remembered`` words are kept.
+    texts can be cut before every space, and each different word of a group of
+    texts is looked up or encoded once. Texts with such runs or with the
+    tokenizer's special strings, and all texts of other kinds of tokenizers, are
+    encoded whole. Beyond ``remembered`` words, only those of the texts at hand
+    stay, so common words are never forgotten.
     """
 
     _RUN = re.compile(r"\s \s|\s \Z")
@@ -66,31 +69,48 @@ class TextEncoder:
     def _codes(self, texts: list[str]) -> list[bytes]:
         return [np.array(c.ids, dtype="<u4").tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode the new ones of words that follow a space: in one text, cut at the tokens that begin with a space."""
-        new = words.difference(self.later)
-        if not new:
-            return
-        if len(self.later) + len(new) > self.remembered:
-            self.later.clear()
-            new = words
-        odd = [w for w in new if not w or w != w.strip()]
-        self.later.update(zip(odd, self._codes([" " + w for w in odd])))
-        plain = list(new.difference(odd))
-        if not plain:
-            return
-        codes = self._codes([" " + " ".join(plain)])[0]
-        cuts = 4 * np.flatnonzero(self.after_space[np.frombuffer(codes, dtype="<u4")])
-        ends = [*cuts[1:].tolist(), len(codes)]
-        self.later.update(zip(plain, [codes[i:j] for i, j in zip(cuts.tolist(), ends)], strict=True))
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or self._RUN.search(text) or any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        head, *rest = text.split(" ")
-        self._learn(set(rest))
-        return self._codes([head])[0] + b"".join(map(self.later.__getitem__, rest))
+    def _learn(self, words: list[str], odd: list[bool], together: int = 50) -> None:
+        """Encode the new ones of ``words`` as they are after a space: many in one text, cut at the tokens that begin with a space."""
+        alone = [w for w, o in zip(words, odd) if o and w not in self.later]
+        plain = [w for w, o in zip(words, odd) if not o and w not in self.later]
+        if len(self.later) + len(alone) + len(plain) > self.remembered:
+            self.later = {w: self.later[w] for w in words if w in self.later}
+        self.later.update(zip(alone, self._codes([" " + w for w in alone])))
+        groups = [plain[i : i + together] for i in range(0, len(plain), together)]
+        for group, codes in zip(groups, self._codes([" " + " ".join(g) for g in groups])):
+            cuts = (4 * np.flatnonzero(self.after_space[np.frombuffer(codes, dtype="<u4")])).tolist()
+            self.later.update(zip(group, [codes[i:j] for i, j in zip(cuts, [*cuts[1:], len(codes)])], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if not self.by_word or not texts:
+            return self._codes(texts)
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        edges, coded = parts.offsets.to_numpy(), parts.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        odd = [not w or w != w.strip() for w in words]
+        self._learn(words, odd)
+        codes = pa.array(map(self.later.__getitem__, words), pa.large_binary()).take(coded.indices)
+        _, ends, ids = codes.buffers()
+        ends, ids = np.frombuffer(ends, dtype="<i8"), memoryview(ids or b"")
+        suspect = np.add.reduceat(np.array(odd)[coded.indices.to_numpy()], edges[:-1], dtype=np.int64) > 0
+        heads = self._codes([t.partition(" ")[0] for t in texts])
+        out = []
+        for k, text in enumerate(texts):
+            if suspect[k] and self._RUN.search(text) or any(s in text for s in self.special):
+                out += self._codes([text])
+            else:
+                out.append(heads[k] + ids[ends[edges[k] + 1] : ends[edges[k + 1]]])
+        return out
+
+
+def _encoded(encoder: TextEncoder, batch: pa.RecordBatch, together: int = 8 << 20) -> Iterator[tuple[int | None, bytes]]:
+    """Id and token ids of every row of ``doc_id, body``, taking about ``together`` bytes of text at a time."""
+    group = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64) // together
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+    for i, j in zip(cuts, cuts[1:]):
+        part = batch.slice(i, j - i)
+        yield from zip(part.column(0).to_pylist(), encoder.encode([b.decode(errors="replace") for b in part.column(1).to_pylist()]))
 
 
 @cache
@@ -110,7 +130,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = 0, samp
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for batch in batches:
-            ids = [_narrow(encoder.encode(b.as_py().decode(errors="replace")), end_id)[: 16 << 10] for b in batch.column(1)]
+            ids = [_narrow(codes, end_id)[: 16 << 10] for _, codes in _encoded(encoder, batch)]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     samples = sorted(bytes(r.ids) for r in texts.mapInArrow(run, "ids binary").collect())
@@ -161,8 +181,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         name, out, index, end = f"tokens-{uuid.uuid4().hex}.bin", None, [], 0
         for batch in batches:
             out = out or store.open_output_stream(f"{base}/{name}")
-            for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(body.as_py().decode(errors="replace"))
+            for doc_id, ids in _encoded(encoder, batch):
                 packed = packer.compress(_narrow(ids, end_id))
                 out.write(packed)
                 end += len(packed)

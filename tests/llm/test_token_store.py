@@ -17,8 +17,12 @@ ODD = ["", " ", "  ", "   x", "a  b", "a   b ", "a \n b", "a\n\n  b\t c", "it's
 def test_encoder_equals_tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, encoder = Tokenizer.from_file(path), TextEncoder(path, remembered=5)
-    for text in ODD + [a + b for a in ODD[:15] for b in ODD[:15]]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text[:50])
+    texts = ODD + [a + b for a in ODD[:15] for b in ODD[:15]]
+    together = encoder.encode(texts)
+    for text, codes in zip(texts, together, strict=True):
+        want = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(codes, "<u4").tolist() == want, repr(text[:50])
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want, repr(text[:50])
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):

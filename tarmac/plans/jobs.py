@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import imputation, profiling, selection
 from tarmac.plans import features as fs
 from tarmac.plans import departures as dep
-from tarmac.plans import aircraft, airports, backtest, delay_ranges, deliveries, delivery_profiles, ingest, monitoring, pipeline
+from tarmac.plans import aircraft, airports, backtest, delay_ranges, deliveries, delivery_profiles, ingest, monitoring, pipeline, punctuality
 from tarmac.plans import modelling_table as mt
 from tarmac.plans.flight_schema import CATEGORICAL_COLUMNS
 from tarmac.plans.models import split_table
@@ -510,6 +510,16 @@ def delay_spreading_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.delay_spreading_airports(clean(spark, data_dir))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections that delays would have made passengers miss, per airport and carrier."""
+    return punctuality.missed_connections(clean(spark, data_dir))
+
+
+def monthly_on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punctuality per month and carrier over the history and all deliveries, each record counted once."""
+    return punctuality.monthly_on_time_report(merge_flight_history(spark, data_dir))
+
+
 def delay_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named feature importances of the model that scores departures."""
     return dep.feature_importance(delay_model(spark, data_dir), feature_space(spark, data_dir))

@@ -464,14 +464,14 @@ SELECT * EXCLUDE ({_DROPPED}) FROM flights WHERE Cancelled = 0 AND CRSElapsedTim
 CLEAN_FLIGHTS_SQL = f"SELECT DISTINCT * FROM ({VALID_FLIGHTS_SQL})"
 
 
-def _clock_minutes_sql(c: str) -> str:
+def clock_minutes_sql(c: str) -> str:
     padded = f"lpad({c}, 4, '0')"
     hh, mm = f"TRY_CAST(substr({padded}, 1, 2) AS INTEGER)", f"TRY_CAST(substr({padded}, 3, 2) AS INTEGER)"
     return f"(CASE WHEN regexp_full_match({c}, '[0-9]{{1,4}}') AND {hh} <= 23 AND {mm} <= 59 THEN {hh} * 60 + {mm} END)"
 
 
 def _day_part_sql(c: str) -> str:
-    m = _clock_minutes_sql(c)
+    m = clock_minutes_sql(c)
     return (
         f"(CASE WHEN {m} > 360 AND {m} <= 720 THEN 'Morning' WHEN {m} > 720 AND {m} <= 1020 THEN 'Afternoon' "
         f"WHEN {m} > 1020 AND {m} <= 1200 THEN 'Evening' ELSE 'Night' END)"
@@ -487,7 +487,7 @@ def _weekday_sql(c: str) -> str:
 
 def _hhmm_sql(c: str) -> str:
     padded = f"lpad({c}, 4, '0')"
-    return f"(CASE WHEN {_clock_minutes_sql(c)} IS NOT NULL THEN substr({padded}, 1, 2) || ':' || substr({padded}, 3, 2) END)"
+    return f"(CASE WHEN {clock_minutes_sql(c)} IS NOT NULL THEN substr({padded}, 1, 2) || ':' || substr({padded}, 3, 2) END)"
 
 
 PREFILL_SQL = f"""
@@ -576,9 +576,9 @@ FROM flights
 CLOCK_VALIDITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS \"column\", count(*) AS rows, count(*) - count({c}) AS null_count,
        count(*) FILTER (WHERE {c} = 'NA') AS na_count,
-       count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> 'NA' AND {_clock_minutes_sql(c)} IS NULL) AS invalid_count,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> 'NA' AND {clock_minutes_sql(c)} IS NULL) AS invalid_count,
        count(*) FILTER (WHERE {c} = '2400') AS midnight_2400,
-       count(*) FILTER (WHERE {_clock_minutes_sql(c)} IS NOT NULL) AS valid_count
+       count(*) FILTER (WHERE {clock_minutes_sql(c)} IS NOT NULL) AS valid_count
 FROM flights"""
     for c in ["DepTime", "CRSDepTime", "ArrTime", "CRSArrTime"]
 )

@@ -18,8 +18,6 @@ duplicates output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.plans import departures as dep
-from tarmac.workspace import completed_children, write_attempt
+from tarmac.streaming.batches import compact_newest, newest_rows, write_batch
 
 #: Spark skips files older than the newest one by more than this; a late file must never be skipped.
 LATEST_FILE = "36500d"
 
+_SCORES = "dep_id long, predicted_arr_delay double"
+
 
 def read_departure_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 8) -> DataFrame:
     """Departure files of ``landing`` as a stream, oldest file first."""
@@ -91,22 +91,20 @@ def start_scoring(
     one completed attempt per batch, so nothing is counted twice.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
         prepared = dep.prepare_departure_features(batch, fills)
-        scored = dep.score(prepared, model).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_attempt(scored, os.path.join(output, f"batch-{batch_id:012d}"))
+        write_batch(dep.score(prepared, model).select("dep_id", F.col("predicted_arr_delay").cast("double")), output, batch_id)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def latest_scores(spark: SparkSession, output: str) -> DataFrame:
     """One score per dep_id: the one written by the latest micro-batch."""
-    done = completed_children(spark, output)
-    if not done:
-        return spark.createDataFrame([], "dep_id long, predicted_arr_delay double")
-    scored = spark.read.parquet(*done)
-    return scored.groupBy("dep_id").agg(
-        F.max_by("predicted_arr_delay", "batch_id").cast("double").alias("predicted_arr_delay")
-    )
+    return newest_rows(spark, output, ["dep_id"], _SCORES).drop("batch_id")
+
+
+def compact_scores(spark: SparkSession, output: str) -> bool:
+    """Rewrite the scores of all finished micro-batches as one table, while scoring goes on."""
+    return compact_newest(spark, output, ["dep_id"], _SCORES)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.ingest import INGEST_FLIGHT_FILES_SQL, read_flight_csv_files
+from tarmac.streaming.batches import compacted_name, pieces
 from tarmac.streaming.departures import LATEST_FILE
-from tarmac.workspace import completed_children, write_attempt
+from tarmac.workspace import write_attempt
 
 
 def new_files(spark: SparkSession, landing: str, files_per_batch: int = 16) -> DataFrame:
@@ -54,19 +55,11 @@ def start_ingest(
     return writer.start()
 
 
-def _pieces(spark: SparkSession, output: str) -> tuple[str | None, list[str]]:
-    """The newest compacted table, if any, and the batches that came after it."""
-    done = {os.path.basename(os.path.dirname(path)): path for path in completed_children(spark, output)}
-    compacted = max((name for name in done if name.startswith("compacted-")), default=None)
-    covered = "" if compacted is None else compacted.replace("compacted-", "batch-")
-    return done.get(compacted), [path for name, path in sorted(done.items()) if name.startswith("batch-") and name > covered]
-
-
 def ingested(spark: SparkSession, output: str) -> DataFrame:
     """The typed table written so far: the newest compacted table and one completed attempt per later batch."""
     from tarmac.plans.flight_schema import FLIGHT_SCHEMA
 
-    compacted, batches = _pieces(spark, output)
+    compacted, batches = pieces(spark, output)
     done = batches if compacted is None else [compacted, *batches]
     if not done:
         keys = "file_name string, line_no long, "
@@ -84,14 +77,13 @@ def compact(spark: SparkSession, output: str, rows_per_file: int = 5_000_000) ->
     replaced pieces stay where they are; remove them when no reader that
     started earlier is left.
     """
-    _, batches = _pieces(spark, output)
+    _, batches = pieces(spark, output)
     if not batches:
         return False
-    last = os.path.basename(os.path.dirname(batches[-1]))
     rows = ingested(spark, output)
     order = [F.lpad("Year", 4, "0"), F.lpad("Month", 2, "0"), "file_name", "line_no"]
     laid_out = rows.repartitionByRange(max(1, -(-rows.count() // rows_per_file)), *order).sortWithinPartitions(*order)
-    write_attempt(laid_out, os.path.join(output, last.replace("batch-", "compacted-")))
+    write_attempt(laid_out, os.path.join(output, compacted_name(batches[-1])))
     return True
 
 

@@ -63,3 +63,10 @@ def test_a_constant_label_is_predicted_as_it_is(spark, rows):
     sums = linear.products(rows.withColumn("y", F.lit(7)), "y", 8, 3)[0]
     weights, intercept = linear.fit(spark, sums, LinearRegression(regParam=0.1, elasticNetParam=0.5), {})
     assert not weights.any() and intercept == 7
+
+
+def test_only_features_that_occur_together_send_a_sum(spark):
+    made = [(Vectors.sparse(3000, {i: 1.0, i + 1: 2.0}), float(i + 1), 0) for i in range(100)]
+    sums = linear.products(spark.createDataFrame(made, ["features", "y", "fold"]), "y", 3000)[0]
+    # 101 features with themselves, the constant and the label, 100 pairs, and the two last columns.
+    assert len(sums.total) == 3 * 101 + 100 + 3

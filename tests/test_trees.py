@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionM
 from pyspark.sql import functions as F
 
 from tarmac.operators.modeling import regression_metrics, slice_features
-from tarmac.operators.trees import fit_trees
+from tarmac.operators.trees import fit_trees, fit_without_folds
 
 WIDTH = 3000
 
@@ -42,6 +42,15 @@ def test_a_forest_repeats_and_can_be_stored(rows, tmp_path):
     assert regression_metrics(RandomForestRegressionModel.load(str(tmp_path / "forest")).transform(rows), "y").first() == found
 
 
+def test_models_of_all_folds_grow_together(rows):
+    dealt = rows.withColumn("fold", F.pmod("draw", F.lit(3)).cast("int"))
+    together = fit_without_folds(dealt, "y", WIDTH, [0, 2, None], trees=3)
+    alone = [fit_trees(r, "y", WIDTH, trees=3) for r in (dealt.where("fold <> 0"), dealt.where("fold <> 2"), dealt)]
+    for one, other in zip(together, alone, strict=True):
+        assert one.toDebugString.split("\n")[1:] == other.toDebugString.split("\n")[1:]
+        assert one.featureImportances == other.featureImportances
+
+
 def test_sliced_vectors_keep_their_positions(rows):
     kept = [0, 2, 3, 700, 2999]
     for r in slice_features(rows.limit(50), kept, "features", "part").collect():

@@ -9,7 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionM
 from pyspark.sql import functions as F
 
 from tarmac.operators.modeling import regression_metrics, slice_features
-from tarmac.operators.trees import fit_trees, fit_without_folds
+from tarmac.operators.trees import fit_and_validate, fit_trees, fit_without_folds
 
 WIDTH = 3000
 
@@ -51,6 +51,15 @@ def test_models_of_all_folds_grow_together(rows):
         assert one.featureImportances == other.featureImportances
 
 
+def test_errors_of_a_cross_validation_are_those_of_its_models(rows):
+    dealt = rows.withColumn("fold", F.pmod("draw", F.lit(3)).cast("int"))
+    for trees in (1, 3):
+        *models, final = fit_without_folds(dealt, "y", WIDTH, [0, 1, 2, None], trees=trees)
+        model, errors = fit_and_validate(dealt, "y", WIDTH, 3, trees=trees)
+        assert model.toDebugString.split("\n")[1:] == final.toDebugString.split("\n")[1:]
+        assert errors == pytest.approx([regression_metrics(m.transform(dealt.where(F.col("fold") == k)), "y").first().rmse for k, m in enumerate(models)])
+
+
 def test_sliced_vectors_keep_their_positions(rows):
     kept = [0, 2, 3, 700, 2999]
     for r in slice_features(rows.limit(50), kept, "features", "part").collect():
